@@ -41,6 +41,7 @@ from __future__ import annotations
 
 import logging
 import math
+import uuid
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -304,28 +305,45 @@ def _split_rows(run: RankRun, split_rows: int | None) -> int:
     return max(10_000, math.ceil(run.edge_count / run.partitions))
 
 
-def _weighted_edges(run: RankRun, split: int) -> tuple[DataFrame, DataFrame | None]:
-    """Weighted edges partitioned by (graph, src, salt), and the hot-source table.
+# Weighted graphs at least this large are stored as a bucketed table (see _weighted_edges).
+BUCKETED_MIN_EDGES = 2_000_000
 
-    The edges are checkpointed: iterations then plan against a small leaf that keeps
-    its hash partitioning (so they never shuffle it) and that survives executor loss.
+
+def _weighted_edges(run: RankRun, split: int,
+                    bucketed_min_edges: int = BUCKETED_MIN_EDGES) -> tuple[DataFrame, DataFrame | None]:
+    """Weighted edges, and the hot-source table (None if no source is hot).
+
+    Large graphs: the edges are written once as a table bucketed by (graph, src) --
+    plus salt when some source is split -- into ``run.partitions`` buckets.  Reading a
+    bucketed table tells the planner how it is partitioned, so every iteration's join
+    shuffles only the rank table to meet the edges, never the edges themselves.
+    Small graphs (fewer than ``bucketed_min_edges`` weighted edges, a size measured
+    while preparing): the edges are checkpointed instead; re-reading them costs less
+    fixed time per iteration, and the planner may broadcast them.
     """
-    S.checkpoint_root(run.spark)
+    spark = run.spark
     srcs = run.sources().select(
         GRAPH, F.col("node").alias("src"), "out_degree",
         F.greatest(F.lit(1), F.ceil(F.col("out_degree") / F.lit(split))).cast("int").alias("n_salts"))
-    w = (run.edges().join(srcs, [GRAPH, "src"])
-         .select(GRAPH, "src",
-                 F.when(F.col("n_salts") > 1, F.pmod(F.xxhash64("dst"), F.col("n_salts")))
-                 .otherwise(F.lit(0)).cast("int").alias("salt"),
-                 "dst", (F.col("mult") / F.col("out_degree")).alias("weight"))
-         .repartition(run.partitions, GRAPH, "src", "salt")
-         .checkpoint(eager=True))
     hot = None
+    keys = [GRAPH, "src"]
+    cols = [GRAPH, "src", "dst", (F.col("mult") / F.col("out_degree")).alias("weight")]
     if run.max_out_degree > split:
         # At most edge_count / split rows by construction, so broadcasting it is safe.
         hot = srcs.where("n_salts > 1").select(GRAPH, F.col("src").alias("node"), "n_salts")
-    return w, hot
+        keys.append("salt")
+        cols.append(F.when(F.col("n_salts") > 1, F.pmod(F.xxhash64("dst"), F.col("n_salts")))
+                    .otherwise(F.lit(0)).cast("int").alias("salt"))
+    w = run.edges().join(srcs, [GRAPH, "src"]).select(*cols)
+    if run.edge_count < bucketed_min_edges:
+        return w.repartition(run.partitions, *keys).checkpoint(eager=True), hot
+    root = run.state_dir or S.new_scratch_dir(spark, "weights")
+    table = f"linkrank_weights_{uuid.uuid4().hex[:12]}"
+    (w.repartition(run.partitions, *keys).write.bucketBy(run.partitions, *keys)
+     .option("path", f"{root}/weights").saveAsTable(table))
+    run.weights_table = table
+    run.weights_dir = None if run.state_dir else root
+    return spark.table(table), hot
 
 
 def _params(run: RankRun, df: DataFrame, *cols: str) -> DataFrame:
@@ -373,13 +391,13 @@ def _single_done(i: int, fixed: bool, opts: RankOptions, n: int, max_delta) -> b
 def _step(run: RankRun, w: DataFrame, hot: DataFrame | None, prev: DataFrame) -> DataFrame:
     """One iteration from ``prev`` (graph, node, rank): graph, node, rank, delta."""
     r = prev.select(GRAPH, F.col("node").alias("src"), "rank")
-    if hot is None:
-        r = r.withColumn("salt", F.lit(0))
-    else:
+    keys = [GRAPH, "src"]
+    if hot is not None:
         r = (r.join(F.broadcast(hot.withColumnRenamed("node", "src")), [GRAPH, "src"], "left")
              .select(GRAPH, "src", "rank",
                      F.explode(F.sequence(F.lit(0), F.coalesce("n_salts", F.lit(1)) - 1)).alias("salt")))
-    sent = w.join(r, [GRAPH, "src", "salt"]).select(
+        keys.append("salt")
+    sent = w.join(r, keys).select(
         GRAPH, F.col("dst").alias("node"), (F.col("rank") * F.col("weight")).alias("c"),
         F.lit(None).cast("double").alias("old"))
     kept = prev.select(GRAPH, "node", F.lit(None).cast("double").alias("c"), F.col("rank").alias("old"))
@@ -406,6 +424,7 @@ def run_ranking(
     partitions: int | None = None,
     split_rows: int | None = None,
     stop_after: int | None = None,
+    bucketed_min_edges: int = BUCKETED_MIN_EDGES,
 ) -> RankRun:
     """Rank one graph (``edges``: src, dst) or many (``edges``: graph, src, dst + ``graphs``).
 
@@ -417,6 +436,8 @@ def run_ranking(
     ``initial_ranks`` (node, rank [, graph]): starting ranks instead of 1.0 for the
     sources of G that appear in it (a warm start after the graph changed).
     ``stop_after``: stop (raising :class:`StoppedEarly`) once that iteration is saved.
+    ``partitions``, ``split_rows``, ``bucketed_min_edges``: physical layout (see
+    :func:`_weighted_edges`); they never change the result.
     """
     spark = edges.sparkSession
     single = graphs is None
@@ -443,11 +464,11 @@ def run_ranking(
         run.partitions = partitions or _default_partitions(spark, run.edge_count)
         log.info("resuming %s after iteration %d", state_dir, start)
 
-    w, hot = _weighted_edges(run, _split_rows(run, split_rows))
+    w, hot = _weighted_edges(run, _split_rows(run, split_rows), bucketed_min_edges)
     # Status is kept in driver memory for one graph without durable state: every
     # iteration is then a single Spark action whose observed metrics decide the stop.
     in_memory = single and not store.durable
-    if True:
+    try:
         if start is None:
             r0 = run.sources().select(GRAPH, "node", F.lit(1.0).alias("rank"))
             if initial_ranks is not None:
@@ -493,9 +514,22 @@ def run_ranking(
                 run.last_iteration = i
                 raise StoppedEarly(f"stopped after iteration {i}")
         run.last_iteration = i
+    finally:
+        _drop_weights(run)
     return run
 
 
+def _drop_weights(run: RankRun) -> None:
+    """Forget the run's bucketed weights table and remove its files if the run made them."""
+    table = getattr(run, "weights_table", None)
+    if table:
+        run.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        run.weights_table = None
+    if getattr(run, "weights_dir", None):
+        S.remove_own_dir(run.spark, run.weights_dir)
+        run.weights_dir = None
+
+
 def rank_nodes(edges: DataFrame, options: RankOptions = STANDALONE, **kwargs) -> DataFrame:
     """Final ranks (node, rank) of one graph given as (src, dst) edges."""
     run = run_ranking(edges, options=options, **kwargs)
