@@ -388,15 +388,36 @@ def _single_done(i: int, fixed: bool, opts: RankOptions, n: int, max_delta) -> b
     if fixed:
         return False
     return max_delta is None or max_delta < opts.tol
+_STEP_SQL = """
+SELECT graph, node, {p} + {q} * s AS rank, abs({p} + {q} * s - old) AS delta
+FROM (SELECT graph, node, sum(c) AS s, count(c) AS n, max(old) AS old
+      FROM (SELECT w.graph, w.dst AS node, r.rank * w.weight AS c, CAST(NULL AS DOUBLE) AS old
+            FROM {{w}} w JOIN {{r}} r ON w.graph = r.graph AND w.src = r.src {salt}
+            UNION ALL
+            SELECT graph, node, CAST(NULL AS DOUBLE) AS c, rank AS old FROM {{prev}})
+      GROUP BY graph, node)
+WHERE n > 0"""
+
+
 def _step(run: RankRun, w: DataFrame, hot: DataFrame | None, prev: DataFrame) -> DataFrame:
-    """One iteration from ``prev`` (graph, node, rank): graph, node, rank, delta."""
+    """One iteration from ``prev`` (graph, node, rank): graph, node, rank, delta.
+
+    Contributions along the edges and the previous ranks are unioned and grouped once
+    by node: the sum gives the new rank, the carried old rank gives the change.
+    """
     r = prev.select(GRAPH, F.col("node").alias("src"), "rank")
-    keys = [GRAPH, "src"]
+    salt = ""
     if hot is not None:
         r = (r.join(F.broadcast(hot.withColumnRenamed("node", "src")), [GRAPH, "src"], "left")
              .select(GRAPH, "src", "rank",
                      F.explode(F.sequence(F.lit(0), F.coalesce("n_salts", F.lit(1)) - 1)).alias("salt")))
-        keys.append("salt")
+        salt = "AND w.salt = r.salt"
+    if run.single:
+        # One SQL statement: a single parse and analysis per iteration.
+        p = float(run.reset_prob)
+        sql = _STEP_SQL.format(p=repr(p), q=repr(1.0 - p), salt=salt)
+        return run.spark.sql(sql, w=w, r=r, prev=prev)
+    keys = [GRAPH, "src"] + (["salt"] if hot is not None else [])
     sent = w.join(r, keys).select(
         GRAPH, F.col("dst").alias("node"), (F.col("rank") * F.col("weight")).alias("c"),
         F.lit(None).cast("double").alias("old"))
@@ -404,12 +425,8 @@ def _step(run: RankRun, w: DataFrame, hot: DataFrame | None, prev: DataFrame) ->
     agg = (sent.unionByName(kept).groupBy(GRAPH, "node")
            .agg(F.sum("c").alias("s"), F.count("c").alias("n"), F.max("old").alias("old"))
            .where("n > 0"))
-    if run.single:
-        p = F.lit(run.reset_prob)
-        scored = agg
-    else:
-        scored = _params(run, agg, "reset_prob")
-        p = F.col("reset_prob")
+    scored = _params(run, agg, "reset_prob")
+    p = F.col("reset_prob")
     rank = p + (F.lit(1.0) - p) * F.col("s")
     return scored.select(GRAPH, "node", rank.alias("rank"), F.abs(rank - F.col("old")).alias("delta"))
 

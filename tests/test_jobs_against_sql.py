@@ -89,8 +89,15 @@ def test_approximations_stay_within_their_bounds(spark, data_dir):
     exact = dict(con.execute(f"SELECT node, in_edges FROM ({sql.IN_DEGREE_COUNTS})").fetchall())
     total = sum(exact.values())
     top = {r["node"]: r["in_edges_estimate"] for r in jobs.approx_top_followed(spark, folder).collect()}
-    assert all(n in top for n, c in exact.items() if c > 0.01 * total)
+    heavy = [n for n, c in exact.items() if c > 0.01 * total]
+    if len(heavy) <= 10:
+        assert all(n in top for n in heavy)
+    else:
+        # More heavy nodes than rows: the rows must be the heaviest ones.
+        assert min(top.values()) >= sorted(exact.values(), reverse=True)[9]
+    assert len(top) == 10
     assert all(abs(v - exact[n]) <= 0.01 * exact[n] for n, v in top.items())
+    assert all(exact[n] >= 0.001 * total for n in top)
     ranks = sorted(r[1] for r in con.execute(sql.STANDALONE_RANKS).fetchall())
     for r in jobs.approx_rank_deciles(spark, folder).collect():
         pos = [i + 1 for i, v in enumerate(ranks) if abs(v - r["rank"]) < 1e-6]

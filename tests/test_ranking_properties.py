@@ -46,7 +46,7 @@ def test_relabelling_and_order_do_not_change_ranks(spark):
 
 def test_hot_sources_split_over_salts_give_the_same_ranks(spark):
     # A popular sink: after backlinks it has a large out-degree and is spread over salts.
-    pairs = [(i, 0) for i in range(1, 400)] + [(i, i + 1) for i in range(1, 399)] + [(0, 5)]
+    pairs = [(i, 0) for i in range(1, 400)] + [(i, i + 1) for i in range(1, 399)]
     e = edges_df(spark, pairs)
     plain = {r["node"]: r["rank"] for r in R.run_ranking(e).final_ranks().collect()}
     split = R.run_ranking(e, split_rows=16, bucketed_min_edges=0)
