@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 # Strict line pattern. ``\z`` (not ``$``) so a trailing carriage return does not match,
 # and ``[\s\S]`` so the optional third field may hold any character.
 STRICT_EDGE_PATTERN = r"^[+-]?[0-9]+ [+-]?[0-9]+( [\s\S]*)?\z"
-_LEADING_PAIR = r"^([+-]?[0-9]+) ([+-]?[0-9]+)"
 _INTEGER = r"^[+-]?[0-9]+\z"
 
 # Reason labels for rejected lines, in the order they are tested.
@@ -41,19 +40,27 @@ def _to_long(text: Column) -> Column:
     return text.try_cast("long")
 
 
+def _strict_field(value: Column, i: int) -> Column:
+    # On a line of the right shape the first two space-separated fields are the integers;
+    # a plain split and cast is much cheaper than a second regular expression.
+    return _to_long(F.get(F.split(value, " ", 3), i))
+
+
 def strict_src(value: Column) -> Column:
-    return _to_long(F.regexp_extract(value, _LEADING_PAIR, 1))
+    """First integer of a line that has the strict shape (check the shape first)."""
+    return _strict_field(value, 0)
 
 
 def strict_dst(value: Column) -> Column:
-    return _to_long(F.regexp_extract(value, _LEADING_PAIR, 2))
+    """Second integer of a line that has the strict shape (check the shape first)."""
+    return _strict_field(value, 1)
 
 
 def strict_is_edge(value: Column) -> Column:
     """TRUE when the line is an edge under the strict grammar (never NULL)."""
     shaped = value.rlike(STRICT_EDGE_PATTERN)
     return F.coalesce(
-        shaped & strict_src(value).isNotNull() & strict_dst(value).isNotNull(),
+        F.when(shaped, strict_src(value).isNotNull() & strict_dst(value).isNotNull()),
         F.lit(False),
     )
 
@@ -73,7 +80,7 @@ def strict_reason(value: Column) -> Column:
         .when(second == "", F.lit(REASON_LONE_FIELD))
         .when(~first.rlike(_INTEGER) | ~second.rlike(_INTEGER), F.lit(REASON_NOT_INTEGER))
         .when(~value.rlike(STRICT_EDGE_PATTERN), F.lit(REASON_BAD_TRAILER))
-        .when(strict_src(value).isNull() | strict_dst(value).isNull(), F.lit(REASON_OUT_OF_RANGE))
+        .when(_to_long(first).isNull() | _to_long(second).isNull(), F.lit(REASON_OUT_OF_RANGE))
     )
 
 

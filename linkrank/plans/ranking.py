@@ -41,6 +41,7 @@ from __future__ import annotations
 
 import logging
 import math
+from contextlib import contextmanager
 import uuid
 from dataclasses import dataclass, replace
 
@@ -221,7 +222,8 @@ class RankRun:
         if self.single:
             return self.ranks_at(self.last_iteration).select(GRAPH, "node", "rank")
         stops = self.status().where("done").select(GRAPH, "iteration")
-        return self.trace().join(stops, [GRAPH, "iteration"], "left_semi").select(GRAPH, "node", "rank")
+        return _keyed_join(self, self.trace(), stops, [GRAPH, "iteration"], "left_semi",
+                           getattr(self, "n_graphs", None)).select(GRAPH, "node", "rank")
 
     def convergence(self) -> DataFrame:
         """graph, iteration (from 1), n_ranked entering it, max_delta, converged."""
@@ -253,19 +255,26 @@ _STATUS = "n_ranked long, max_delta double, done boolean"
 
 # ---- graph preparation ------------------------------------------------------------
 
-def repaired_graph(edges: DataFrame, graphs: DataFrame) -> DataFrame:
-    """G with multiplicities: graph, src, dst, mult.
+def edge_pairs(edges: DataFrame, with_options) -> DataFrame:
+    """graph, src, dst, mult, backlinks: each distinct pair once, with its multiplicity.
+
+    ``with_options(df, *cols)`` attaches per-graph option columns to rows keyed by graph.
+    ``mult`` is the number of copies of the pair, or 1 when the graph dedupes.
+    """
+    return (with_options(edges.groupBy(GRAPH, "src", "dst").agg(F.count(F.lit(1)).alias("copies")),
+                         "dedupe", "backlinks")
+            .select(GRAPH, "src", "dst",
+                    F.when(F.col("dedupe"), F.lit(1)).otherwise(F.col("copies")).cast("long").alias("mult"),
+                    "backlinks"))
+
+
+def repaired_graph(pairs: DataFrame) -> DataFrame:
+    """G with multiplicities from :func:`edge_pairs`: graph, src, dst, mult.
 
-    Repeated pairs become one row with ``mult`` copies (1 when the graph dedupes).
     Backlinks of a sink keep the multiplicity of the edge they reverse; they never
-    collide with an edge, since a sink is never a source.
+    collide with an edge, since a sink is never a source.  ``pairs`` is read three
+    times, so callers pass a saved table.
     """
-    opts = graphs.select(GRAPH, "dedupe", "backlinks")
-    pairs = (edges.groupBy(GRAPH, "src", "dst").agg(F.count(F.lit(1)).alias("copies"))
-             .join(opts, GRAPH)
-             .select(GRAPH, "src", "dst",
-                     F.when(F.col("dedupe"), F.lit(1)).otherwise(F.col("copies")).cast("long").alias("mult"),
-                     "backlinks"))
     sides = pairs.select(GRAPH, F.col("src").alias("node"), F.lit(1).alias("out")).unionByName(
         pairs.select(GRAPH, F.col("dst").alias("node"), F.lit(0).alias("out")))
     sinks = sides.groupBy(GRAPH, "node").agg(F.max("out").alias("out")).where("out = 0").select(
@@ -283,7 +292,11 @@ def _default_partitions(spark: SparkSession, edge_count: int) -> int:
 def _prepare(run: RankRun, edges: DataFrame, graphs: DataFrame, partitions: int | None) -> None:
     store = run.store
     store.save("graphs", None, graphs)
-    store.save("edges", None, repaired_graph(edges, run.graphs()))
+    _measure_graphs(run)
+    # The input is scanned and parsed once: the distinct pairs are saved, and the
+    # repaired graph (which reads them three times) is built from the saved table.
+    pairs = store.save("pairs", None, edge_pairs(edges, lambda df, *cols: _params(run, df, *cols)))
+    store.save("edges", None, repaired_graph(pairs))
     obs = Observation("sources")
     src = (run.edges().groupBy(GRAPH, "src").agg(F.sum("mult").alias("out_degree"))
            .select(GRAPH, F.col("src").alias("node"), "out_degree"))
@@ -328,9 +341,12 @@ def _weighted_edges(run: RankRun, split: int,
     hot = None
     keys = [GRAPH, "src"]
     cols = [GRAPH, "src", "dst", (F.col("mult") / F.col("out_degree")).alias("weight")]
+    run.hot_copies = 0
     if run.max_out_degree > split:
         # At most edge_count / split rows by construction, so broadcasting it is safe.
         hot = srcs.where("n_salts > 1").select(GRAPH, F.col("src").alias("node"), "n_salts")
+        # Extra rank rows the salting adds: at most edge_count / split.
+        run.hot_copies = math.ceil(run.edge_count / split)
         keys.append("salt")
         cols.append(F.when(F.col("n_salts") > 1, F.pmod(F.xxhash64("dst"), F.col("n_salts")))
                     .otherwise(F.lit(0)).cast("int").alias("salt"))
@@ -346,8 +362,48 @@ def _weighted_edges(run: RankRun, split: int,
     return spark.table(table), hot
 
 
+# Bytes a row of a small keyed table (graphs, active graphs, stop iterations) may take.
+_KEY_ROW_BYTES = 96
+
+
+def _measure_graphs(run: RankRun) -> None:
+    """Count the graphs and, when every graph has the same options, keep them as literals.
+
+    Rows of one graph share its key, so joining big tables to the graphs table on that
+    key would send a whole graph to one task.  Options shared by all graphs therefore
+    become literals (no join); otherwise the graphs table is broadcast when its
+    measured size fits the session's threshold.
+    """
+    opts = ["dedupe", "backlinks", "reset_prob", "tol", "max_iter"]
+    g = run.graphs()
+    distinct = g.select(*opts).distinct().limit(2).collect()
+    run.n_graphs = g.count()
+    run.uniform_options = distinct[0].asDict() if len(distinct) == 1 else None
+
+
+def _fits(run: RankRun, rows: int | None, row_bytes: int = _KEY_ROW_BYTES) -> bool:
+    return rows is not None and rows * row_bytes <= _broadcast_limit(run.spark)
+
+
+def _keyed_join(run: RankRun, big: DataFrame, small: DataFrame, keys: list[str], how: str,
+                small_rows: int | None) -> DataFrame:
+    """Join a big table to a small keyed one: broadcast when its measured size allows."""
+    if _fits(run, small_rows):
+        small = F.broadcast(small)
+    return big.join(small, keys, how)
+
+
+_OPTION_TYPES = {"dedupe": "boolean", "backlinks": "boolean", "reset_prob": "double", "tol": "double",
+                 "max_iter": "int"}
+
+
 def _params(run: RankRun, df: DataFrame, *cols: str) -> DataFrame:
-    return df.join(run.graphs().select(GRAPH, *cols), GRAPH)
+    """Attach per-graph option columns: literals if shared by all graphs, else a keyed join."""
+    uniform = getattr(run, "uniform_options", None)
+    if uniform is not None:
+        return df.select("*", *[F.lit(uniform[c]).cast(_OPTION_TYPES[c]).alias(c) for c in cols])
+    return _keyed_join(run, df, run.graphs().select(GRAPH, *cols), [GRAPH], "inner",
+                       getattr(run, "n_graphs", None))
 
 
 def _save_status(run: RankRun, i: int, new: DataFrame | None, fixed: bool) -> int:
@@ -399,19 +455,43 @@ FROM (SELECT graph, node, sum(c) AS s, count(c) AS n, max(old) AS old
 WHERE n > 0"""
 
 
-def _step(run: RankRun, w: DataFrame, hot: DataFrame | None, prev: DataFrame) -> DataFrame:
+# Bytes a rank row may take in a broadcast hash table (a generous bound, for the size check).
+_RANK_ROW_BYTES = 64
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    """The session's broadcast-join threshold in bytes (0 when broadcasting is off)."""
+    raw = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")).strip().lower()
+    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+    for suffix in sorted(units, key=len, reverse=True):
+        if raw.endswith(suffix):
+            return max(0, int(float(raw[: -len(suffix)]) * units[suffix]))
+    return max(0, int(raw))
+
+
+def _step(run: RankRun, w: DataFrame, hot: DataFrame | None, prev: DataFrame,
+          prev_rows: int | None = None) -> DataFrame:
     """One iteration from ``prev`` (graph, node, rank): graph, node, rank, delta.
 
     Contributions along the edges and the previous ranks are unioned and grouped once
     by node: the sum gives the new rank, the carried old rank gives the change.
+
+    ``prev_rows`` is the measured size of ``prev``.  When the rank table (with its salt
+    copies) provably fits under the session's broadcast threshold it is broadcast, and
+    the edges are joined where they lie: one shuffle per iteration.  Otherwise the
+    rank table is shuffled to the edges' partitioning (never the edges to it).
     """
     r = prev.select(GRAPH, F.col("node").alias("src"), "rank")
+    bound = None if prev_rows is None else prev_rows + (run.hot_copies if hot is not None else 0)
+    small = bound is not None and bound * _RANK_ROW_BYTES <= _broadcast_limit(run.spark)
     salt = ""
     if hot is not None:
         r = (r.join(F.broadcast(hot.withColumnRenamed("node", "src")), [GRAPH, "src"], "left")
              .select(GRAPH, "src", "rank",
                      F.explode(F.sequence(F.lit(0), F.coalesce("n_salts", F.lit(1)) - 1)).alias("salt")))
         salt = "AND w.salt = r.salt"
+    if small:
+        r = F.broadcast(r)
     if run.single:
         # One SQL statement: a single parse and analysis per iteration.
         p = float(run.reset_prob)
@@ -479,6 +559,7 @@ def run_ranking(
                               F.coalesce(F.max("out_degree"), F.lit(0)).alias("m")).count()
         run.edge_count, run.max_out_degree = int(obs.get["e"]), int(obs.get["m"])
         run.partitions = partitions or _default_partitions(spark, run.edge_count)
+        _measure_graphs(run)
         log.info("resuming %s after iteration %d", state_dir, start)
 
     w, hot = _weighted_edges(run, _split_rows(run, split_rows), bucketed_min_edges)
@@ -503,39 +584,77 @@ def run_ranking(
                 run._status_rows.append((0, n0, None, stop, 0))
                 going = 0 if stop or n0 == 0 else 1
             else:
-                store.save("ranks", 0, r0)
+                obs = Observation("ranks0")
+                store.save("ranks", 0, r0, obs, F.count(F.lit(1)).alias("n"))
+                n0 = int(obs.get["n"])
                 going = _save_status(run, 0, None, fixed)
+            rows = n0
             i = 0
         else:
             i = start
+            rows = None
             going = store.get("status", i, run._schema(_STATUS)).where("not done").count()
-        while going > 0:
-            prev = run.ranks_at(i)
-            if not single:
-                active = store.get("status", i, run._schema(_STATUS)).where("not done").select(GRAPH)
-                prev = prev.join(active, GRAPH, "left_semi")
-            i += 1
-            new = _step(run, w, hot, prev)
-            if in_memory:
-                obs = Observation(f"ranks{i}")
-                store.save("ranks", i, new, obs, F.count(F.lit(1)).alias("n"), F.max("delta").alias("d"))
-                n, d = int(obs.get["n"]), obs.get["d"]
-                stop = _single_done(i, fixed, options, n, d)
-                if n:
-                    run._status_rows.append((0, n, d, stop, i))
-                going = 0 if stop else 1
-            else:
-                going = _save_status(run, i, store.save("ranks", i, new), fixed)
-            log.info("iteration %d done, %d graph(s) still iterating", i, going)
-            if stop_after is not None and i >= stop_after and going > 0:
-                run.last_iteration = i
-                raise StoppedEarly(f"stopped after iteration {i}")
+        with _iteration_conf(spark, run.partitions):
+            i, going = _iterate(run, w, hot, i, going, rows, fixed, options, in_memory, stop_after)
         run.last_iteration = i
     finally:
         _drop_weights(run)
     return run
 
 
+def _iterate(run: RankRun, w: DataFrame, hot: DataFrame | None, i: int, going: int, rows: int | None,
+             fixed: bool, options: RankOptions, in_memory: bool, stop_after: int | None) -> tuple[int, int]:
+    """Run iterations after ``i`` until no graph goes on; return the last iteration and ``going``."""
+    store, single = run.store, run.single
+    while going > 0:
+        prev = run.ranks_at(i)
+        if not single:
+            active = store.get("status", i, run._schema(_STATUS)).where("not done").select(GRAPH)
+            prev = _keyed_join(run, prev, active, [GRAPH], "left_semi", going)
+        i += 1
+        new = _step(run, w, hot, prev, rows)
+        obs = Observation(f"ranks{i}")
+        saved = store.save("ranks", i, new, obs, F.count(F.lit(1)).alias("n"), F.max("delta").alias("d"))
+        rows, d = int(obs.get["n"]), obs.get["d"]
+        if in_memory:
+            stop = _single_done(i, fixed, options, rows, d)
+            if rows:
+                run._status_rows.append((0, rows, d, stop, i))
+            going = 0 if stop else 1
+        else:
+            going = _save_status(run, i, saved, fixed)
+        log.info("iteration %d done, %d graph(s) still iterating", i, going)
+        if stop_after is not None and i >= stop_after and going > 0:
+            run.last_iteration = i
+            raise StoppedEarly(f"stopped after iteration {i}")
+    return i, going
+
+
+@contextmanager
+def _iteration_conf(spark: SparkSession, partitions: int):
+    """Session settings for the iterations, restored afterwards.
+
+    Each iteration's physical plan is fixed from measured sizes: a broadcast of the rank
+    table when it provably fits, else a join against edges already partitioned (and
+    salted) for it, then one aggregation with map-side combining.  Adaptive execution
+    would only re-plan that same plan between its stages, which measured as half of an
+    iteration's time on small graphs, so it is off inside the loop; the aggregation's
+    shuffle gets the partition count derived from the edge count instead.
+    """
+    wanted = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(partitions)}
+    before = {k: spark.conf.get(k, None) for k in wanted}
+    for k, v in wanted.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
 def _drop_weights(run: RankRun) -> None:
     """Forget the run's bucketed weights table and remove its files if the run made them."""
     table = getattr(run, "weights_table", None)
