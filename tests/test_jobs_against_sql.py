@@ -1,5 +1,7 @@
 """Jobs compared with their DuckDB statements on the small tables and on the odd-rows copy."""
 
+import os
+
 import duckdb
 import pytest
 
@@ -66,9 +68,7 @@ def test_small_tables(spark, data_dir, job, query):
 
 @pytest.mark.parametrize("job,query", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
 def test_odd_rows(spark, data_dir, job, query):
-    folder = f"{data_dir}/../odd" if not data_dir.endswith("odd") else data_dir
-    import os
-    folder = os.path.normpath(os.path.join(data_dir, "odd"))
+    folder = os.path.join(data_dir, "odd")
     assert _rows(job(spark, folder).collect()) == _rows(_duck(folder).execute(query).fetchall())
 
 
