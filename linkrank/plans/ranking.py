@@ -50,6 +50,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkrank import session as S
+from linkrank.operators.joins import skew_safe_join
 
 log = logging.getLogger("linkrank")
 
@@ -268,18 +269,24 @@ def edge_pairs(edges: DataFrame, with_options) -> DataFrame:
                     "backlinks"))
 
 
-def repaired_graph(pairs: DataFrame) -> DataFrame:
-    """G with multiplicities from :func:`edge_pairs`: graph, src, dst, mult.
+def node_sides(pairs: DataFrame) -> DataFrame:
+    """graph, node, is_src, in_pairs: per node of the pairs, one aggregation over both endpoints."""
+    sides = pairs.select(GRAPH, F.col("src").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("inn")).unionByName(
+        pairs.select(GRAPH, F.col("dst").alias("node"), F.lit(0).alias("out"), F.lit(1).alias("inn")))
+    return sides.groupBy(GRAPH, "node").agg((F.max("out") == 1).alias("is_src"),
+                                           F.sum("inn").cast("long").alias("in_pairs"))
 
-    Backlinks of a sink keep the multiplicity of the edge they reverse; they never
-    collide with an edge, since a sink is never a source.  ``pairs`` is read three
-    times, so callers pass a saved table.
+
+def repaired_graph(pairs: DataFrame, sides: DataFrame, hot_dst: DataFrame | None = None) -> DataFrame:
+    """G with multiplicities: graph, src, dst, mult.
+
+    ``pairs`` from :func:`edge_pairs`, ``sides`` from :func:`node_sides`.  Backlinks of a
+    sink keep the multiplicity of the edge they reverse; they never collide with an
+    edge, since a sink is never a source.  ``hot_dst`` (graph, dst; bounded) lists sinks
+    with so many followers that their pairs are matched by broadcast, not by shuffle.
     """
-    sides = pairs.select(GRAPH, F.col("src").alias("node"), F.lit(1).alias("out")).unionByName(
-        pairs.select(GRAPH, F.col("dst").alias("node"), F.lit(0).alias("out")))
-    sinks = sides.groupBy(GRAPH, "node").agg(F.max("out").alias("out")).where("out = 0").select(
-        GRAPH, F.col("node").alias("dst"))
-    back = (pairs.where("backlinks").join(sinks, [GRAPH, "dst"], "left_semi")
+    sinks = sides.where("not is_src").select(GRAPH, F.col("node").alias("dst"))
+    back = (skew_safe_join(pairs.where("backlinks"), sinks, [GRAPH, "dst"], "left_semi", hot_dst)
             .select(GRAPH, F.col("dst").alias("src"), F.col("src").alias("dst"), "mult"))
     return pairs.select(GRAPH, "src", "dst", "mult").unionByName(back)
 
@@ -289,14 +296,33 @@ def _default_partitions(spark: SparkSession, edge_count: int) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(edge_count / 4_000_000))
 
 
-def _prepare(run: RankRun, edges: DataFrame, graphs: DataFrame, partitions: int | None) -> None:
+def _hot_threshold(spark: SparkSession, rows: int, split_rows: int | None) -> int:
+    """Rows per key above which a key counts as hot: an average partition's worth."""
+    if split_rows:
+        return split_rows
+    return max(10_000, math.ceil(rows / _default_partitions(spark, rows)))
+
+
+def _prepare(run: RankRun, edges: DataFrame, graphs: DataFrame, partitions: int | None,
+             split_rows: int | None = None) -> None:
     store = run.store
     store.save("graphs", None, graphs)
     _measure_graphs(run)
     # The input is scanned and parsed once: the distinct pairs are saved, and the
-    # repaired graph (which reads them three times) is built from the saved table.
-    pairs = store.save("pairs", None, edge_pairs(edges, lambda df, *cols: _params(run, df, *cols)))
-    store.save("edges", None, repaired_graph(pairs))
+    # repaired graph (which reads them several times) is built from the saved table.
+    obs = Observation("pairs")
+    pairs = store.save("pairs", None, edge_pairs(edges, lambda df, *cols: _params(run, df, *cols)),
+                       obs, F.count(F.lit(1)).alias("n"))
+    n_pairs = int(obs.get["n"])
+    obs = Observation("sides")
+    sides = store.save("sides", None, node_sides(pairs), obs,
+                       F.coalesce(F.max("in_pairs"), F.lit(0)).alias("m"))
+    limit = _hot_threshold(run.spark, n_pairs, split_rows)
+    hot_dst = None
+    if int(obs.get["m"]) > limit:
+        # At most n_pairs / limit rows by construction.
+        hot_dst = sides.where(F.col("in_pairs") > limit).select(GRAPH, F.col("node").alias("dst"))
+    store.save("edges", None, repaired_graph(pairs, sides, hot_dst))
     obs = Observation("sources")
     src = (run.edges().groupBy(GRAPH, "src").agg(F.sum("mult").alias("out_degree"))
            .select(GRAPH, F.col("src").alias("node"), "out_degree"))
@@ -350,7 +376,8 @@ def _weighted_edges(run: RankRun, split: int,
         keys.append("salt")
         cols.append(F.when(F.col("n_salts") > 1, F.pmod(F.xxhash64("dst"), F.col("n_salts")))
                     .otherwise(F.lit(0)).cast("int").alias("salt"))
-    w = run.edges().join(srcs, [GRAPH, "src"]).select(*cols)
+    hot_src = hot.select(GRAPH, F.col("node").alias("src")) if hot is not None else None
+    w = skew_safe_join(run.edges(), srcs, [GRAPH, "src"], "inner", hot_src).select(*cols)
     if run.edge_count < bucketed_min_edges:
         return w.repartition(run.partitions, *keys).checkpoint(eager=True), hot
     root = run.state_dir or S.new_scratch_dir(spark, "weights")
@@ -552,7 +579,7 @@ def run_ranking(
     if start is None:
         _prepare(run, edges.select(GRAPH, "src", "dst").where("src is not null and dst is not null"),
                  graphs.select(GRAPH, "dedupe", "backlinks", "reset_prob", "tol", "max_iter"),
-                 partitions)
+                 partitions, split_rows)
     else:
         obs = Observation("resume")
         run.sources().observe(obs, F.coalesce(F.sum("out_degree"), F.lit(0)).alias("e"),

@@ -70,3 +70,14 @@ def test_warm_start_uses_previous_ranks(spark):
     want, iters, _ = brute_rank(pairs, initial={r["node"]: r["rank"] for r in cold.final_ranks().collect()})
     got = {r["node"]: r["rank"] for r in warm.final_ranks().collect()}
     assert got == pytest.approx(want) and warm.last_iteration == iters
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_skew_safe_join_equals_plain_join(spark, how):
+    from linkrank.operators.joins import skew_safe_join
+    big = spark.createDataFrame([(i % 3 if i % 2 else 0, i) for i in range(200)], "k long, v long")
+    small = spark.createDataFrame([(0, "zero"), (1, "one"), (7, "seven")], "k long, name string")
+    hot = spark.createDataFrame([(0,)], "k long")
+    got = sorted(map(tuple, skew_safe_join(big, small, ["k"], how, hot).collect()), key=str)
+    want = sorted(map(tuple, big.join(small, ["k"], how).collect()), key=str)
+    assert got == want
