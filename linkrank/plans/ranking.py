@@ -209,7 +209,7 @@ class RankRun:
         return self.store.get("ranks", i, self._schema(_RANKS))
 
     def status(self) -> DataFrame:
-        if self.single and not self.store.durable:
+        if getattr(self, "in_memory", False):
             return self.spark.createDataFrame(
                 self._status_rows, self._schema(_STATUS) + ", iteration int")
         return self.store.all("status", self._schema(_STATUS))
@@ -458,19 +458,36 @@ def _done(i: int, fixed: bool, max_delta: Column | None = None, tol: Column | No
         return max_iter <= 0
     if fixed:
         return F.lit(i) >= max_iter
-    return max_delta.isNull() | (max_delta < tol) | (F.lit(i) >= max_iter)
+    return F.when(tol.isNull(), F.lit(i) >= max_iter).otherwise(
+        max_delta.isNull() | (max_delta < tol) | (F.lit(i) >= max_iter))
 
 
-def _single_done(i: int, fixed: bool, opts: RankOptions, n: int, max_delta) -> bool:
+# Up to this many graphs, per-graph stop statistics are observed in each iteration's
+# single action (two conditional aggregates per graph) instead of a status job.
+FEW_GRAPHS = 64
+
+
+def _graph_done(i: int, tol: float | None, max_iter: int, n: int, max_delta) -> bool:
+    """The stop test of one graph after iteration ``i`` (``tol`` None: no stop test)."""
     if n == 0:
         return True
     if i == 0:
-        return opts.max_iter <= 0
-    if i >= opts.max_iter:
+        return max_iter <= 0
+    if i >= max_iter:
         return True
-    if fixed:
+    if tol is None:
         return False
-    return max_delta is None or max_delta < opts.tol
+    return max_delta is None or max_delta < tol
+
+
+def _observe_graphs(keys: list) -> list[Column]:
+    """Row count and largest change of each listed graph, as observable aggregates."""
+    out = []
+    for j, k in enumerate(keys):
+        mine = F.col(GRAPH) == F.lit(k)
+        out.append(F.count(F.when(mine, 1)).alias(f"n{j}"))
+        out.append(F.max(F.when(mine, F.col("delta"))).alias(f"d{j}"))
+    return out
 _STEP_SQL = """
 SELECT graph, node, {p} + {q} * s AS rank, abs({p} + {q} * s - old) AS delta
 FROM (SELECT graph, node, sum(c) AS s, count(c) AS n, max(old) AS old
@@ -519,9 +536,11 @@ def _step(run: RankRun, w: DataFrame, hot: DataFrame | None, prev: DataFrame,
         salt = "AND w.salt = r.salt"
     if small:
         r = F.broadcast(r)
-    if run.single:
-        # One SQL statement: a single parse and analysis per iteration.
-        p = float(run.reset_prob)
+    uniform = getattr(run, "uniform_options", None)
+    if uniform is not None:
+        # Every graph has the same reset term: one SQL statement, a single parse and
+        # analysis per iteration.
+        p = float(uniform["reset_prob"])
         sql = _STEP_SQL.format(p=repr(p), q=repr(1.0 - p), salt=salt)
         return run.spark.sql(sql, w=w, r=r, prev=prev)
     keys = [GRAPH, "src"] + (["salt"] if hot is not None else [])
@@ -590,9 +609,13 @@ def run_ranking(
         log.info("resuming %s after iteration %d", state_dir, start)
 
     w, hot = _weighted_edges(run, _split_rows(run, split_rows), bucketed_min_edges)
-    # Status is kept in driver memory for one graph without durable state: every
-    # iteration is then a single Spark action whose observed metrics decide the stop.
-    in_memory = single and not store.durable
+    # Without durable state and with few graphs, status is kept in driver memory: every
+    # iteration is then a single Spark action whose observed metrics decide the stops.
+    run.graph_opts = None
+    if not store.durable and getattr(run, "n_graphs", FEW_GRAPHS + 1) <= FEW_GRAPHS:
+        run.graph_opts = {r[GRAPH]: (r["tol"], r["max_iter"])
+                          for r in run.graphs().select(GRAPH, "tol", "max_iter").collect()}
+    in_memory = run.in_memory = run.graph_opts is not None
     try:
         if start is None:
             r0 = run.sources().select(GRAPH, "node", F.lit(1.0).alias("rank"))
@@ -603,15 +626,20 @@ def run_ranking(
                 r0 = r0.join(warm, [GRAPH, "node"], "left").select(
                     GRAPH, "node", F.coalesce("warm", "rank").alias("rank"))
             r0 = r0.withColumn("delta", F.lit(None).cast("double"))
+            obs = Observation("ranks0")
             if in_memory:
-                obs = Observation("ranks0")
-                store.save("ranks", 0, r0, obs, F.count(F.lit(1)).alias("n"))
-                n0 = int(obs.get["n"])
-                stop = _single_done(0, fixed, options, n0, None)
-                run._status_rows.append((0, n0, None, stop, 0))
-                going = 0 if stop or n0 == 0 else 1
+                keys = list(run.graph_opts)
+                store.save("ranks", 0, r0, obs, F.count(F.lit(1)).alias("n"), *_observe_graphs(keys))
+                m = obs.get
+                going = 0
+                for j, k in enumerate(keys):
+                    n_k = int(m[f"n{j}"])
+                    if n_k:
+                        stop = _graph_done(0, *run.graph_opts[k], n_k, None)
+                        run._status_rows.append((k, n_k, None, stop, 0))
+                        going += 0 if stop else 1
+                n0 = int(m["n"])
             else:
-                obs = Observation("ranks0")
                 store.save("ranks", 0, r0, obs, F.count(F.lit(1)).alias("n"))
                 n0 = int(obs.get["n"])
                 going = _save_status(run, 0, None, fixed)
@@ -635,20 +663,29 @@ def _iterate(run: RankRun, w: DataFrame, hot: DataFrame | None, i: int, going: i
     store, single = run.store, run.single
     while going > 0:
         prev = run.ranks_at(i)
-        if not single:
-            active = store.get("status", i, run._schema(_STATUS)).where("not done").select(GRAPH)
-            prev = _keyed_join(run, prev, active, [GRAPH], "left_semi", going)
+        if in_memory:
+            active = [k for (k, _, _, done, it) in run._status_rows if it == i and not done]
+            if len(active) < len(run.graph_opts):
+                prev = prev.where(F.col(GRAPH).isin(*active))
+        elif not single:
+            active_df = store.get("status", i, run._schema(_STATUS)).where("not done").select(GRAPH)
+            prev = _keyed_join(run, prev, active_df, [GRAPH], "left_semi", going)
         i += 1
         new = _step(run, w, hot, prev, rows)
         obs = Observation(f"ranks{i}")
-        saved = store.save("ranks", i, new, obs, F.count(F.lit(1)).alias("n"), F.max("delta").alias("d"))
-        rows, d = int(obs.get["n"]), obs.get["d"]
         if in_memory:
-            stop = _single_done(i, fixed, options, rows, d)
-            if rows:
-                run._status_rows.append((0, rows, d, stop, i))
-            going = 0 if stop else 1
+            store.save("ranks", i, new, obs, F.count(F.lit(1)).alias("n"), *_observe_graphs(active))
+            m = obs.get
+            rows, going = int(m["n"]), 0
+            for j, k in enumerate(active):
+                n_k, d_k = int(m[f"n{j}"]), m[f"d{j}"]
+                if n_k:
+                    stop = _graph_done(i, *run.graph_opts[k], n_k, d_k)
+                    run._status_rows.append((k, n_k, d_k, stop, i))
+                    going += 0 if stop else 1
         else:
+            saved = store.save("ranks", i, new, obs, F.count(F.lit(1)).alias("n"))
+            rows = int(obs.get["n"])
             going = _save_status(run, i, saved, fixed)
         log.info("iteration %d done, %d graph(s) still iterating", i, going)
         if stop_after is not None and i >= stop_after and going > 0:
