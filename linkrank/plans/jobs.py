@@ -22,6 +22,7 @@ from linkrank import session as S
 from linkrank.operators import graph as GO
 from linkrank.operators import ordering as O
 from linkrank.plans import events as EV
+from linkrank.plans import pipelines as P
 from linkrank.plans import ranking as R
 from linkrank.sources import edge_lines as SRC
 
@@ -45,6 +46,16 @@ def parsed_edges(spark: SparkSession, tables: str) -> DataFrame:
     return SRC.parse_edges(edge_lines(spark, tables))
 
 
+def saved_edges(spark: SparkSession, tables: str) -> DataFrame:
+    """The parsed edges, saved once (reliable checkpoint) for jobs that read them several times.
+
+    Operators such as sink detection or graph statistics read their input more than
+    once; without this each read would scan and parse the text lines again.
+    """
+    S.checkpoint_root(spark)
+    return parsed_edges(spark, tables).checkpoint(eager=True)
+
+
 def follows(spark: SparkSession, tables: str) -> DataFrame:
     return _table(spark, tables, "follows")
 
@@ -103,10 +114,20 @@ def _repaired(edges: DataFrame) -> DataFrame:
 
 
 def _quarantined_edges(spark: SparkSession, tables: str, out: str) -> DataFrame:
-    """Parse edge_lines, quarantining invalid lines below ``out``; return the parsed edges."""
-    lines = edge_lines(spark, tables)
-    SRC.quarantine_invalid(lines, f"{out}/quarantine")
-    return SRC.parse_edges(lines)
+    """Parse edge_lines once, quarantine invalid lines below ``out``; return the parsed edges.
+
+    Every line is classified in one pass and the result saved (reliable checkpoint,
+    keeping the text only of rejected lines); the quarantine and the edges are both
+    read from that, so the input text is parsed once.
+    """
+    S.checkpoint_root(spark)
+    classified = SRC.classify_lines(edge_lines(spark, tables)).select(
+        "file_name", "line_no", "is_edge", "src", "dst",
+        F.when(~F.col("is_edge"), F.col("value")).alias("value"), "reason").checkpoint(eager=True)
+    bad = classified.where("not is_edge").select("file_name", "line_no", "value", "reason")
+    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
+    log.info("quarantined invalid edge-list lines to %s", f"{out}/quarantine")
+    return classified.where("is_edge").select("src", "dst")
 
 
 # ---- parsing and loading ---------------------------------------------------------------
@@ -143,7 +164,7 @@ def edges_from_table(spark: SparkSession, tables: str) -> DataFrame:
 
 def graph_load_summary(spark: SparkSession, tables: str) -> DataFrame:
     lines = edge_lines(spark, tables)
-    edges = SRC.parse_edges(lines)
+    edges = saved_edges(spark, tables)
     stats = GO.graph_stats(edges)
     n_lines = lines.agg(F.count(F.lit(1)).alias("n_lines"))
     # Two one-row aggregates side by side.
@@ -175,46 +196,46 @@ def nodes(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def sinks(spark: SparkSession, tables: str) -> DataFrame:
-    return GO.sinks(parsed_edges(spark, tables))
+    return GO.sinks(saved_edges(spark, tables))
 
 
 def one_sided_nodes(spark: SparkSession, tables: str) -> DataFrame:
-    return GO.one_sided_nodes(parsed_edges(spark, tables))
+    return GO.one_sided_nodes(saved_edges(spark, tables))
 
 
 def backlinks(spark: SparkSession, tables: str) -> DataFrame:
-    return GO.backlinks(parsed_edges(spark, tables))
+    return GO.backlinks(saved_edges(spark, tables))
 
 
 def add_backlinks(spark: SparkSession, tables: str) -> DataFrame:
-    return GO.add_backlinks(parsed_edges(spark, tables))
+    return GO.add_backlinks(saved_edges(spark, tables))
 
 
 def node_weights(spark: SparkSession, tables: str) -> DataFrame:
-    return GO.node_weights(_repaired(parsed_edges(spark, tables)))
+    return GO.node_weights(_repaired(saved_edges(spark, tables)))
 
 
 def edge_weights(spark: SparkSession, tables: str) -> DataFrame:
-    return GO.edge_weights(_repaired(parsed_edges(spark, tables)))
+    return GO.edge_weights(_repaired(saved_edges(spark, tables)))
 
 
 def initial_ranks(spark: SparkSession, tables: str) -> DataFrame:
-    return GO.initial_ranks(_repaired(parsed_edges(spark, tables)))
+    return GO.initial_ranks(_repaired(saved_edges(spark, tables)))
 
 
 def contributions(spark: SparkSession, tables: str) -> DataFrame:
-    g = _repaired(parsed_edges(spark, tables))
+    g = _repaired(saved_edges(spark, tables))
     return GO.contributions(GO.edge_weights(g), GO.initial_ranks(g))
 
 
 def rank_step(spark: SparkSession, tables: str) -> DataFrame:
-    g = _repaired(parsed_edges(spark, tables))
+    g = _repaired(saved_edges(spark, tables))
     step = GO.rank_step(GO.edge_weights(g), GO.initial_ranks(g))
     return step.select("node", score("rank").alias("rank"))
 
 
 def _first_iteration(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
-    g = _repaired(parsed_edges(spark, tables))
+    g = _repaired(saved_edges(spark, tables))
     r0 = GO.initial_ranks(g)
     return GO.rank_step(GO.edge_weights(g), r0), r0
 
@@ -230,7 +251,7 @@ def max_delta(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def graph_stats(spark: SparkSession, tables: str) -> DataFrame:
-    return GO.graph_stats(parsed_edges(spark, tables))
+    return GO.graph_stats(saved_edges(spark, tables))
 
 
 def in_degree_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -238,7 +259,7 @@ def in_degree_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def out_degree_distribution(spark: SparkSession, tables: str) -> DataFrame:
-    return GO.out_degree_distribution(parsed_edges(spark, tables))
+    return GO.out_degree_distribution(saved_edges(spark, tables))
 
 
 def self_loops(spark: SparkSession, tables: str) -> DataFrame:
@@ -250,7 +271,7 @@ def duplicate_edges_report(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def backlink_hubs(spark: SparkSession, tables: str) -> DataFrame:
-    return GO.backlink_hubs(parsed_edges(spark, tables), 20)
+    return GO.backlink_hubs(saved_edges(spark, tables), 20)
 
 
 def graph_stats_per_file(spark: SparkSession, tables: str) -> DataFrame:
@@ -258,7 +279,8 @@ def graph_stats_per_file(spark: SparkSession, tables: str) -> DataFrame:
     lines = edge_lines(spark, tables)
     per_file_lines = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_lines"))
     e = SRC.parse_edges_keyed(lines).select("file_name", "src", "dst")
-    pairs = e.groupBy("file_name", "src", "dst").agg(F.count(F.lit(1)).alias("copies"))
+    # Saved once: the per-file pairs feed three aggregations.
+    pairs = e.groupBy("file_name", "src", "dst").agg(F.count(F.lit(1)).alias("copies")).checkpoint(eager=True)
     edge_counts = pairs.groupBy("file_name").agg(
         F.sum("copies").alias("n_edges"), F.count(F.lit(1)).alias("n_distinct_edges"))
     sides = pairs.select("file_name", F.col("src").alias("node"), F.lit(1).alias("s"), F.lit(0).alias("d")) \
@@ -424,13 +446,8 @@ def _replicate(edges: DataFrame, keys: list[str]) -> DataFrame:
 def compare_backlinks(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """The multigraph job with and without backlinks over one parse of the input."""
     o = _out(spark, out, "compare")
-    edges = _quarantined_edges(spark, tables, o)
-    profiles = {"true": R.MULTIGRAPH_BACKLINKS, "false": R.MULTIGRAPH_PLAIN}
-    graphs = _profile_graphs(spark, profiles)
-    run = R.run_ranking(_replicate(edges, list(profiles)), graphs)
-    best = O.top_k_per_group(run.final_ranks(), [R.GRAPH], 10, [F.desc("rank"), F.asc("node")])
-    return best.select((F.col(R.GRAPH) == "true").alias("backlinks"), "position", "node",
-                       score("rank").alias("rank"))
+    best = P.compare_backlinks(_quarantined_edges(spark, tables, o), 10)
+    return best.select("backlinks", "position", "node", score("rank").alias("rank"))
 
 
 def rank_trace(spark: SparkSession, tables: str) -> DataFrame:
@@ -465,7 +482,7 @@ def rank_fixed_iterations(spark: SparkSession, tables: str, iterations: int = 10
 
 def dropped_nodes(spark: SparkSession, tables: str) -> DataFrame:
     """Nodes of G without a final rank, with the last iteration after which they still had one."""
-    edges = parsed_edges(spark, tables)
+    edges = saved_edges(spark, tables)
     run = _rank(edges)
     last = run.trace().groupBy("node").agg(F.max("iteration").alias("last_iteration"))
     g_nodes = GO.nodes(edges)
@@ -476,7 +493,7 @@ def dropped_nodes(spark: SparkSession, tables: str) -> DataFrame:
 
 def rank_mass_check(spark: SparkSession, tables: str) -> DataFrame:
     """Total rank against node count under the three original settings, as one multi-graph run."""
-    edges = parsed_edges(spark, tables)
+    edges = saved_edges(spark, tables)
     graphs = _profile_graphs(spark, R.PROFILES)
     run = R.run_ranking(_replicate(edges, list(R.PROFILES)), graphs)
     n_nodes = GO.nodes(edges).agg(F.count(F.lit(1)).alias("n_nodes"))

@@ -45,6 +45,15 @@ def read_text_edge_list(spark: SparkSession, path: str, min_partitions: int | No
     return lines
 
 
+def read_edge_list(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+    """Edges (src, dst) of text edge-list files at any Hadoop path, strict grammar.
+
+    Lines that are not edges are dropped here; use :func:`invalid_lines` on
+    :func:`read_text_edge_list` to see them, or :func:`load_edge_list_strict` to fail on them.
+    """
+    return parse_edges(read_text_edge_list(spark, path, min_partitions))
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Adds ``src``, ``dst`` (NULL unless valid), ``is_edge`` and ``reason`` under the strict grammar."""
     v = F.col("value")

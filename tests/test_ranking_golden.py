@@ -79,3 +79,21 @@ def test_multi_graph_run_matches_separate_runs(spark):
     _, a = final(spark, F1, R.STANDALONE)
     _, b = final(spark, F1, R.MULTIGRAPH_PLAIN)
     assert got == pytest.approx({**{("a", n): v for n, v in a.items()}, **{("b", n): v for n, v in b.items()}})
+
+
+def test_pipelines_on_the_sample_graph(spark, scratch):
+    from linkrank.plans import pipelines as P
+    from linkrank.sources import edge_lines as SRC
+    path = f"{scratch}/sample.txt"
+    with open(path, "w") as f:
+        f.write("\n".join(f"{a} {b}" for a, b in F1))
+    e = SRC.read_edge_list(spark, path, min_partitions=5)
+    assert sorted(map(tuple, e.collect())) == sorted(F1)
+    top = P.top_ranked(e, k=3).collect()
+    assert [(r["position"], r["node"]) for r in top] == [(1, 4), (2, 2), (3, 3)]
+    both = P.compare_backlinks(e, k=10).collect()
+    assert {r["backlinks"] for r in both} == {True, False} and len(both) == 10
+    plain = {r["node"]: r["rank"] for r in P.top_ranked_multigraph(e, backlinks=False).collect()}
+    assert plain == pytest.approx({1: 0.858333333, 2: 0.575, 3: 0.575, 4: 1.708333333, 5: 0.433333333})
+    assert P.convergence_report(e).count() == 21
+    assert P.rank_trace(e).select("iteration").distinct().count() == 22
