@@ -533,25 +533,33 @@ def top_ranked_per_file(spark: SparkSession, tables: str) -> DataFrame:
     return best.select(F.col(R.GRAPH).alias("file_name"), "position", "node", score("rank").alias("rank"))
 
 
-def run_requested_rankings(spark: SparkSession, tables: str) -> DataFrame:
+def run_requested_rankings(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Every rank_runs request with its own source and options, as one multi-graph run.
 
-    Requests are grouped per source: the edges of each source are replicated once per
-    request that names it, and all requests iterate together, each stopping on its own
-    tolerance and cap.  A request whose source is unknown yields no rows and is logged.
+    The edges of each source are replicated once per request that names it, and all
+    requests iterate together, each stopping on its own tolerance and cap.  Each
+    request's outcome (ranked with its iteration count, or skipped with the reason) is
+    written to ``out/outcomes``; a request that cannot run does not stop the others.
     """
+    o = _out(spark, out, "requests")
     runs = _table(spark, tables, "rank_runs")
-    known = runs.where(F.col("source").isin("edge_lines", "follows"))
-    n_unknown = runs.join(known.select("run_id"), "run_id", "left_anti").count()
-    if n_unknown:
-        log.warning("%d ranking request(s) name an unknown source and were skipped", n_unknown)
+    known = runs.where(F.col("source").isin("edge_lines", "follows") & (F.col("max_iter") >= 0)
+                       & (F.col("k") >= 0) & F.col("reset_prob").between(0.0, 1.0))
     sources = parsed_edges(spark, tables).select(F.lit("edge_lines").alias("source"), "src", "dst").unionByName(
         follow_edges(spark, tables).select(F.lit("follows").alias("source"), "src", "dst"))
     req = known.select(F.col("run_id").alias(R.GRAPH), "source")
+    # The request table is a queue of a few rows per batch of requests.
     edges = sources.join(F.broadcast(req), "source").select(R.GRAPH, "src", "dst")
     graphs = known.select(F.col("run_id").alias(R.GRAPH), "dedupe", "backlinks", "reset_prob", "tol",
                           F.col("max_iter").cast("int").alias("max_iter"))
     run = R.run_ranking(edges, graphs)
+    iterations = run.convergence().groupBy(R.GRAPH).agg(F.max("iteration").alias("iterations"))
+    outcomes = runs.select("run_id", "source").join(
+        iterations.withColumnRenamed(R.GRAPH, "run_id"), "run_id", "left").join(
+        known.select("run_id", F.lit(True).alias("ok")), "run_id", "left").select(
+        "run_id", F.when(F.col("ok"), F.lit("ranked")).otherwise(F.lit("skipped: unknown source or bad options"))
+        .alias("outcome"), F.coalesce("iterations", F.lit(0)).cast("int").alias("iterations"))
+    outcomes.write.mode("overwrite").parquet(f"{o}/outcomes")
     k = known.select(F.col("run_id").alias(R.GRAPH), F.col("k").alias("_k"))
     k_max = known.agg(F.max("k")).first()[0] or 0
     ranked = O.top_k_per_group(run.final_ranks(), [R.GRAPH], k_max, [F.desc("rank"), F.asc("node")])

@@ -316,7 +316,8 @@ def _prepare(run: RankRun, edges: DataFrame, graphs: DataFrame, partitions: int
     n_pairs = int(obs.get["n"])
     obs = Observation("sides")
     sides = store.save("sides", None, node_sides(pairs), obs,
-                       F.coalesce(F.max("in_pairs"), F.lit(0)).alias("m"))
+                       F.coalesce(F.max("in_pairs"), F.lit(0)).alias("m"), F.count(F.lit(1)).alias("nodes"))
+    log.info("input graph: %d nodes, %d distinct edges (per graph, summed)", int(obs.get["nodes"]), n_pairs)
     limit = _hot_threshold(run.spark, n_pairs, split_rows)
     hot_dst = None
     if int(obs.get["m"]) > limit:

@@ -102,3 +102,22 @@ def test_approximations_stay_within_their_bounds(spark, data_dir):
     for r in jobs.approx_rank_deciles(spark, folder).collect():
         pos = [i + 1 for i, v in enumerate(ranks) if abs(v - r["rank"]) < 1e-6]
         assert any(abs(p - r["quantile"] * len(ranks)) <= 0.01 * len(ranks) + 1 for p in pos)
+
+
+def test_requested_rankings_follow_each_request(spark, data_dir, scratch):
+    folder = f"{data_dir}/sf0.001"
+    con = _duck(folder)
+    con.execute(f"CREATE VIEW rank_runs AS SELECT * FROM '{folder}/rank_runs.parquet'")
+    got = {}
+    for r in jobs.run_requested_rankings(spark, folder, out=scratch).collect():
+        got.setdefault(r["run_id"], []).append((r["position"], r["node"], round(r["rank"], 6)))
+    runs = con.execute("SELECT run_id, source, dedupe, backlinks, reset_prob, tol, max_iter, k FROM rank_runs").fetchall()
+    for run_id, source, dedupe, backlinks, reset, tol, max_iter, k in runs:
+        head = sql._EDGE_LINES if source == "edge_lines" else sql._FOLLOW_EDGES
+        query = (f"WITH RECURSIVE {head}, {sql._ranking(dedupe, backlinks, tol, max_iter, reset)} "
+                 f"SELECT CAST(row_number() OVER (ORDER BY rank DESC, node) AS INTEGER), node, "
+                 f"round(rank + 1e-9, 6) FROM final ORDER BY rank DESC, node LIMIT {k}")
+        want = [tuple(x) for x in con.execute(query).fetchall()]
+        assert sorted(got.get(run_id, [])) == sorted(want), run_id
+    outcomes = spark.read.parquet(f"{scratch}/outcomes").collect()
+    assert {r["run_id"] for r in outcomes} == {r[0] for r in runs}
