@@ -38,6 +38,7 @@ def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
 
 
 def edge_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """The edge_lines table (file_name, line_no, value) of a folder of tables."""
     return SRC.read_edge_lines(spark, f"{tables.rstrip('/')}/edge_lines.parquet")
 
 
@@ -57,10 +58,12 @@ def saved_edges(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def follows(spark: SparkSession, tables: str) -> DataFrame:
+    """The follows table of a folder of tables."""
     return _table(spark, tables, "follows")
 
 
 def follow_events(spark: SparkSession, tables: str) -> DataFrame:
+    """The follow_events table of a folder of tables."""
     return _table(spark, tables, "follow_events")
 
 
@@ -70,10 +73,12 @@ def accounts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def follow_edges(spark: SparkSession, tables: str) -> DataFrame:
+    """The follows table as edges, rows with a NULL endpoint dropped."""
     return SRC.edges_from_table(follows(spark, tables))
 
 
 def current_edges(spark: SparkSession, tables: str) -> DataFrame:
+    """Edges of the follow graph as it stands after the events (see events.current_follows)."""
     return EV.current_follows(follows(spark, tables), follow_events(spark, tables)).select("src", "dst")
 
 
@@ -133,23 +138,28 @@ def _quarantined_edges(spark: SparkSession, tables: str, out: str) -> DataFrame:
 # ---- parsing and loading ---------------------------------------------------------------
 
 def parse_edges(spark: SparkSession, tables: str) -> DataFrame:
+    """src, dst for every line that is an edge under the strict grammar (repeats and self-loops kept)."""
     return parsed_edges(spark, tables)
 
 
 def load_edge_list_strict(spark: SparkSession, tables: str) -> DataFrame:
+    """The strict loader: all lines parsed as edges, or an error naming an invalid line before any output."""
     return SRC.load_edge_list_strict(edge_lines(spark, tables))
 
 
 def ingest_edge_lines(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Typed edges (file_name, line_no, src, dst) written to ``out/edges``; rejected lines, with a reason, to ``out/quarantine``."""
     o = _out(spark, out, "ingest")
     return SRC.ingest_edge_lines(edge_lines(spark, tables), f"{o}/edges", f"{o}/quarantine")
 
 
 def validate_edge_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """file_name, line_no, value, reason for every line the strict grammar rejects."""
     return SRC.invalid_lines(edge_lines(spark, tables))
 
 
 def read_edge_list_any_dialect(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Edges of space- and tab-separated lines with comment headers; unparsable lines go to ``out/quarantine``."""
     lines = edge_lines(spark, tables)
     o = _out(spark, out, "dialect")
     SRC.invalid_dialect_lines(lines).write.mode("overwrite").parquet(f"{o}/quarantine")
@@ -157,12 +167,14 @@ def read_edge_list_any_dialect(spark: SparkSession, tables: str, out: str | None
 
 
 def edges_from_table(spark: SparkSession, tables: str) -> DataFrame:
+    """The follows table as edges (src, dst), rows with a NULL endpoint dropped and counted in the log."""
     f = follows(spark, tables)
     SRC.count_null_endpoints(f)
     return SRC.edges_from_table(f)
 
 
 def graph_load_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """The load report: lines, invalid lines, edges before and after de-duplication, nodes, sinks."""
     lines = edge_lines(spark, tables)
     edges = saved_edges(spark, tables)
     stats = GO.graph_stats(edges)
@@ -176,59 +188,73 @@ def graph_load_summary(spark: SparkSession, tables: str) -> DataFrame:
 # ---- graph operators on the parsed edge list -----------------------------------------
 
 def reverse_edges(spark: SparkSession, tables: str) -> DataFrame:
+    """The transposed follower graph: every edge u->v as v->u, repeats kept."""
     return GO.reverse_edges(parsed_edges(spark, tables))
 
 
 def dedupe_edges(spark: SparkSession, tables: str) -> DataFrame:
+    """Each distinct (src, dst) pair once, as the standalone job ranks them."""
     return GO.dedupe_edges(parsed_edges(spark, tables))
 
 
 def source_nodes(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct nodes that follow someone."""
     return GO.source_nodes(parsed_edges(spark, tables))
 
 
 def destination_nodes(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct nodes that someone follows."""
     return GO.destination_nodes(parsed_edges(spark, tables))
 
 
 def nodes(spark: SparkSession, tables: str) -> DataFrame:
+    """Every node named by an edge."""
     return GO.nodes(parsed_edges(spark, tables))
 
 
 def sinks(spark: SparkSession, tables: str) -> DataFrame:
+    """Dead ends: nodes that are followed but follow nobody."""
     return GO.sinks(saved_edges(spark, tables))
 
 
 def one_sided_nodes(spark: SparkSession, tables: str) -> DataFrame:
+    """Nodes on one side of the edge list only, with side 'src' or 'dst'."""
     return GO.one_sided_nodes(saved_edges(spark, tables))
 
 
 def backlinks(spark: SparkSession, tables: str) -> DataFrame:
+    """For every edge into a sink, the edge back from the sink to its follower."""
     return GO.backlinks(saved_edges(spark, tables))
 
 
 def add_backlinks(spark: SparkSession, tables: str) -> DataFrame:
+    """All edges plus the backlinks of every sink: the graph without dead ends."""
     return GO.add_backlinks(saved_edges(spark, tables))
 
 
 def node_weights(spark: SparkSession, tables: str) -> DataFrame:
+    """Out-degree and transfer weight of every source of the repaired standalone graph."""
     return GO.node_weights(_repaired(saved_edges(spark, tables)))
 
 
 def edge_weights(spark: SparkSession, tables: str) -> DataFrame:
+    """Every edge of the repaired standalone graph with its source's transfer weight."""
     return GO.edge_weights(_repaired(saved_edges(spark, tables)))
 
 
 def initial_ranks(spark: SparkSession, tables: str) -> DataFrame:
+    """Starting ranks: 1.0 for every source of the repaired standalone graph."""
     return GO.initial_ranks(_repaired(saved_edges(spark, tables)))
 
 
 def contributions(spark: SparkSession, tables: str) -> DataFrame:
+    """Rank sent along each edge of the repaired graph in the first iteration."""
     g = _repaired(saved_edges(spark, tables))
     return GO.contributions(GO.edge_weights(g), GO.initial_ranks(g))
 
 
 def rank_step(spark: SparkSession, tables: str) -> DataFrame:
+    """Ranks after one iteration from the starting ranks."""
     g = _repaired(saved_edges(spark, tables))
     step = GO.rank_step(GO.edge_weights(g), GO.initial_ranks(g))
     return step.select("node", score("rank").alias("rank"))
@@ -241,36 +267,44 @@ def _first_iteration(spark: SparkSession, tables: str) -> tuple[DataFrame, DataF
 
 
 def rank_delta(spark: SparkSession, tables: str) -> DataFrame:
+    """Absolute rank change of each node in the first iteration (nodes ranked before and after)."""
     r1, r0 = _first_iteration(spark, tables)
     return GO.rank_delta(r1, r0).select("node", score("delta").alias("delta"))
 
 
 def max_delta(spark: SparkSession, tables: str) -> DataFrame:
+    """The first iteration's stop statistic (NULL when no node is ranked before and after)."""
     r1, r0 = _first_iteration(spark, tables)
     return GO.max_delta(r1, r0).select(score("max_delta").alias("max_delta"))
 
 
 def graph_stats(spark: SparkSession, tables: str) -> DataFrame:
+    """One row: nodes, edges before and after de-duplication, sinks, and backlinks added."""
     return GO.graph_stats(saved_edges(spark, tables))
 
 
 def in_degree_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Per followed node: in-edges (repeats counted) and distinct followers."""
     return GO.in_degree_counts(parsed_edges(spark, tables))
 
 
 def out_degree_distribution(spark: SparkSession, tables: str) -> DataFrame:
+    """How many nodes have each out-degree (distinct destinations; 0 for pure sinks)."""
     return GO.out_degree_distribution(saved_edges(spark, tables))
 
 
 def self_loops(spark: SparkSession, tables: str) -> DataFrame:
+    """Nodes that follow themselves, with how many such edges they have."""
     return GO.self_loops(parsed_edges(spark, tables))
 
 
 def duplicate_edges_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Pairs listed at least twice, with the number of copies and of files holding them."""
     return GO.duplicate_edges(SRC.parse_edges_keyed(edge_lines(spark, tables)))
 
 
 def backlink_hubs(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 nodes with most out-edges after backlinks are added: the hubs that skew every iteration."""
     return GO.backlink_hubs(saved_edges(spark, tables), 20)
 
 
@@ -310,6 +344,7 @@ def approx_node_count(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def pair_type() -> str:
+    """SQL type of an edge as a struct, for sketches over pairs."""
     return "struct<src:bigint,dst:bigint>"
 
 
@@ -338,6 +373,7 @@ def approx_followers_per_account(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def approx_rank_deciles(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate deciles (percentile_approx, bounded memory) of the final standalone ranks."""
     run = _rank(parsed_edges(spark, tables))
     q = O.approx_quantiles(_final(run), "rank", 10, accuracy=10_000)
     return q.select("quantile", score("rank").alias("rank"))
@@ -352,6 +388,7 @@ def sampled_top_ranked(spark: SparkSession, tables: str, fraction: float = 0.5,
 # ---- accounts and the follows table -----------------------------------------------------
 
 def top_followed_accounts(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten accounts with most distinct followers, with handles: the naive popularity baseline."""
     e = follow_edges(spark, tables)
     followers = e.select("dst", "src").distinct().groupBy(F.col("dst").alias("node")).agg(
         F.count(F.lit(1)).alias("followers"))
@@ -366,10 +403,12 @@ def _with_profiles(spark: SparkSession, tables: str, top: DataFrame) -> DataFram
 
 
 def top_ranked_accounts(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten best-ranked accounts of the follows graph with their profile fields."""
     return _with_profiles(spark, tables, _top(_final(_rank(follow_edges(spark, tables))), 10))
 
 
 def rank_active_accounts_only(spark: SparkSession, tables: str) -> DataFrame:
+    """Top ten of the follows graph after dropping edges that touch inactive accounts."""
     inactive = (accounts(spark, tables).where(F.col("status") != "active")
                 .select(F.col("node_id").alias("node")))
     e = follow_edges(spark, tables)
@@ -379,6 +418,7 @@ def rank_active_accounts_only(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def dangling_account_references(spark: SparkSession, tables: str) -> DataFrame:
+    """Ids used in follows without an accounts row, with how often each is used on each side."""
     f = follows(spark, tables)
     refs = f.select(F.col("src").alias("node"), F.lit(1).alias("s"), F.lit(0).alias("d")).unionByName(
         f.select(F.col("dst").alias("node"), F.lit(0).alias("s"), F.lit(1).alias("d"))).where("node is not null")
@@ -388,22 +428,26 @@ def dangling_account_references(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def top_ranked_from_follows(spark: SparkSession, tables: str) -> DataFrame:
+    """The standalone job on the follows table (rows with a NULL endpoint dropped and counted)."""
     f = follows(spark, tables)
     SRC.count_null_endpoints(f)
     return _top(_final(_rank(SRC.edges_from_table(f))), 10)
 
 
 def rank_nodes_from_follows(spark: SparkSession, tables: str) -> DataFrame:
+    """Final standalone ranks of every node of the follows graph."""
     return _final(_rank(follow_edges(spark, tables))).select("node", score("rank").alias("rank"))
 
 
 # ---- the ranking jobs on the edge list -----------------------------------------------------
 
 def rank_nodes(spark: SparkSession, tables: str) -> DataFrame:
+    """Final standalone ranks of every node that still holds a rank when the loop stops."""
     return _final(_rank(parsed_edges(spark, tables))).select("node", score("rank").alias("rank"))
 
 
 def rank_nodes_multigraph(spark: SparkSession, tables: str) -> DataFrame:
+    """Final ranks under the multigraph setting with backlinks (repeats as weights, tol 30)."""
     run = _rank(parsed_edges(spark, tables), R.MULTIGRAPH_BACKLINKS)
     return _final(run).select("node", score("rank").alias("rank"))
 
@@ -418,15 +462,18 @@ def top_ranked(spark: SparkSession, tables: str, out: str | None = None, k: int
 
 
 def top_k_ranks(spark: SparkSession, tables: str) -> DataFrame:
+    """The hundred best nodes by final standalone rank."""
     return _top(_final(_rank(parsed_edges(spark, tables))), 100)
 
 
 def top_ranked_multigraph_backlinks(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """The multigraph job with backlinks: top ten, invalid lines quarantined."""
     o = _out(spark, out, "multigraph")
     return _top(_final(_rank(_quarantined_edges(spark, tables, o), R.MULTIGRAPH_BACKLINKS)), 10)
 
 
 def top_ranked_multigraph_no_backlinks(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """The multigraph job without backlinks (sinks absorb rank): top ten."""
     o = _out(spark, out, "multigraph")
     return _top(_final(_rank(_quarantined_edges(spark, tables, o), R.MULTIGRAPH_PLAIN)), 10)
 
@@ -451,31 +498,37 @@ def compare_backlinks(spark: SparkSession, tables: str, out: str | None = None)
 
 
 def rank_trace(spark: SparkSession, tables: str) -> DataFrame:
+    """Debug listing: every node's rank after every iteration, iteration 0 being the start."""
     run = _rank(parsed_edges(spark, tables))
     return run.trace().select("iteration", "node", score("rank").alias("rank"))
 
 
 def convergence_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Per iteration: nodes ranked entering it, the largest change, and whether the loop stopped."""
     run = _rank(parsed_edges(spark, tables))
     return run.convergence().select("iteration", "n_ranked", score("max_delta").alias("max_delta"), "converged")
 
 
 def write_ranks(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Final standalone ranks written as 'node rank' text lines to ``out/ranks``; returns what was written."""
     o = _out(spark, out, "rank-lines")
     return SRC.write_ranks(_final(_rank(parsed_edges(spark, tables))), f"{o}/ranks")
 
 
 def sort_ranks(spark: SparkSession, tables: str) -> DataFrame:
+    """All final standalone ranks with dense positions, best first."""
     ranked = O.with_positions(_final(_rank(parsed_edges(spark, tables))), [F.desc("rank"), F.asc("node")])
     return ranked.select("position", "node", score("rank").alias("rank"))
 
 
 def rank_deciles(spark: SparkSession, tables: str) -> DataFrame:
+    """Exact deciles of the final standalone ranks."""
     q = O.exact_quantiles(_final(_rank(parsed_edges(spark, tables))), "rank", 10)
     return q.select("quantile", score("rank").alias("rank"))
 
 
 def rank_fixed_iterations(spark: SparkSession, tables: str, iterations: int = 10) -> DataFrame:
+    """Ranks after exactly ten iterations with no stop test: fixed work for timing."""
     run = _rank(parsed_edges(spark, tables), R.RankOptions(tol=None, max_iter=iterations))
     return _final(run).select("node", score("rank").alias("rank"))
 
@@ -509,6 +562,7 @@ def rank_mass_check(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def compare_dedupe(spark: SparkSession, tables: str) -> DataFrame:
+    """Each node's final standalone rank with and without collapsing repeated edges."""
     edges = parsed_edges(spark, tables)
     profiles = {"distinct": R.STANDALONE, "repeats": R.with_options(R.STANDALONE, dedupe=False)}
     graphs = _profile_graphs(spark, profiles)
@@ -593,6 +647,7 @@ def merge_events_into_follows(spark: SparkSession, tables: str, out: str | None
 
 
 def rank_current_follow_graph(spark: SparkSession, tables: str) -> DataFrame:
+    """Top ten of the follow graph after the month's events are applied to the snapshot."""
     return _top(_final(_rank(current_edges(spark, tables))), 10)
 
 

@@ -244,10 +244,6 @@ class RankRun:
             F.col("n_in").cast("long").alias("n_ranked"), "max_delta",
             F.coalesce(F.col("max_delta") < F.col("tol"), F.lit(False)).alias("converged"))
 
-    def cleanup(self) -> None:
-        """Remove the run's Parquet state, if this run created the folder."""
-        if self.state_dir and getattr(self, "owns_state", False):
-            S.remove_own_dir(self.spark, self.state_dir)
 
 
 _RANKS = "node long, rank double, delta double"
@@ -306,8 +302,15 @@ def _hot_threshold(spark: SparkSession, rows: int, split_rows: int | None) -> in
 def _prepare(run: RankRun, edges: DataFrame, graphs: DataFrame, partitions: int | None,
              split_rows: int | None = None) -> None:
     store = run.store
-    store.save("graphs", None, graphs)
-    _measure_graphs(run)
+    if run.single and not store.durable:
+        # One graph whose options are known here: nothing to save or to measure.
+        store.tables[("graphs", None)] = graphs
+        run.n_graphs = 1
+        run.uniform_options = {c: graphs.first()[c] for c in
+                               ("dedupe", "backlinks", "reset_prob", "tol", "max_iter")}
+    else:
+        store.save("graphs", None, graphs)
+        _measure_graphs(run)
     # The input is scanned and parsed once: the distinct pairs are saved, and the
     # repaired graph (which reads them several times) is built from the saved table.
     obs = Observation("pairs")
