@@ -602,8 +602,12 @@ def run_requested_rankings(spark: SparkSession, tables: str, out: str | None = N
     sources = parsed_edges(spark, tables).select(F.lit("edge_lines").alias("source"), "src", "dst").unionByName(
         follow_edges(spark, tables).select(F.lit("follows").alias("source"), "src", "dst"))
     req = known.select(F.col("run_id").alias(R.GRAPH), "source")
-    # The request table is a queue of a few rows per batch of requests.
-    edges = sources.join(F.broadcast(req), "source").select(R.GRAPH, "src", "dst")
+    n_req = req.count()
+    # Every request gets its own copy of its source's edges.  The request table is
+    # broadcast when its measured size allows (a queue holds a few rows).
+    if n_req * 64 <= R._broadcast_limit(spark):
+        req = F.broadcast(req)
+    edges = sources.join(req, "source").select(R.GRAPH, "src", "dst")
     graphs = known.select(F.col("run_id").alias(R.GRAPH), "dedupe", "backlinks", "reset_prob", "tol",
                           F.col("max_iter").cast("int").alias("max_iter"))
     run = R.run_ranking(edges, graphs)

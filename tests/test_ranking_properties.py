@@ -8,7 +8,7 @@ from linkrank.operators import graph as GO
 from linkrank.plans import ranking as R
 
 from conftest import edges_df
-from reference_model import rank as brute_rank
+from brute_force_model import rank as brute_rank
 
 graphs = st.lists(st.tuples(st.integers(0, 12), st.integers(0, 12)), min_size=0, max_size=40)
 options = st.sampled_from([R.STANDALONE, R.MULTIGRAPH_BACKLINKS, R.MULTIGRAPH_PLAIN,
