@@ -121,3 +121,22 @@ def test_requested_rankings_follow_each_request(spark, data_dir, scratch):
         assert sorted(got.get(run_id, [])) == sorted(want), run_id
     outcomes = spark.read.parquet(f"{scratch}/outcomes").collect()
     assert {r["run_id"] for r in outcomes} == {r[0] for r in runs}
+
+
+STREAM_CASES = [
+    ("stream_dedupe_follow_events", "FIRST_DELIVERIES"),
+    ("stream_invalid_events", "INVALID_EVENTS"),
+    ("stream_late_events", "LATE_EVENTS"),
+    ("stream_degree_counts", "DEGREE_COUNTS"),
+    ("stream_follow_state", "FOLLOW_STATE"),
+    ("stream_follows_per_hour", "HOURLY_FOLLOWS"),
+]
+
+
+@pytest.mark.parametrize("job,query", STREAM_CASES, ids=[c[0] for c in STREAM_CASES])
+def test_streaming_final_tables(spark, data_dir, job, query):
+    from linkrank.streaming import jobs as stream_jobs
+    from linkrank.streaming import jobs_sql as stream_sql
+    folder = os.path.join(data_dir, "odd")
+    got = getattr(stream_jobs, job)(spark, folder).collect()
+    assert _rows(got) == _rows(_duck(folder).execute(getattr(stream_sql, query)).fetchall())
