@@ -252,3 +252,28 @@ edges AS (SELECT src, dst FROM follows WHERE src IS NOT NULL AND dst IS NOT NULL
 {_STANDALONE} {_top(10)}"""
 CURRENT_GRAPH_TOP_TEN = f"""WITH RECURSIVE {_CURRENT_FOLLOWS},
 edges AS (SELECT src, dst FROM current), {_STANDALONE} {_top(10)}"""
+
+
+# Every file of edge_lines ranked as its own graph in one recursion keyed by file:
+# each file stops on its own test, and its final ranks are those of its last iteration.
+PER_FILE_TOP_TEN = f"""WITH RECURSIVE {_EDGE_LINES},
+e AS MATERIALIZED (SELECT DISTINCT file_name AS f, src, dst FROM keyed),
+g AS (SELECT f, src, dst FROM e
+      UNION ALL
+      SELECT f, dst, src FROM e WHERE NOT EXISTS (SELECT 1 FROM e x WHERE x.f = e.f AND x.src = e.dst)),
+w AS MATERIALIZED (SELECT f, src, dst, 1.0::DOUBLE / count(*) OVER (PARTITION BY f, src) AS weight FROM g),
+r(iteration, f, node, rank, max_delta) AS (
+  SELECT DISTINCT 0, f, src, 1.0::DOUBLE, 'inf'::DOUBLE FROM w
+  UNION ALL
+  SELECT n.iteration, n.f, n.node, n.rank, max(abs(n.rank - p.rank)) OVER (PARTITION BY n.f)
+  FROM (SELECT r.iteration + 1 AS iteration, w.f, w.dst AS node,
+               0.15::DOUBLE + 0.85::DOUBLE * sum(r.rank * w.weight) AS rank
+        FROM r JOIN w ON w.f = r.f AND w.src = r.node
+        WHERE r.iteration < 25 AND r.max_delta >= 0.001
+        GROUP BY 1, 2, 3) n
+  LEFT JOIN r p ON p.f = n.f AND p.node = n.node),
+last AS (SELECT f, max(iteration) AS iteration FROM r GROUP BY f),
+final AS (SELECT r.f, r.node, r.rank FROM r JOIN last USING (f, iteration))
+SELECT f AS file_name, CAST(row_number() OVER (PARTITION BY f ORDER BY rank DESC, node) AS INTEGER) AS position,
+       node, {_r('rank')} AS rank
+FROM final QUALIFY position <= 10"""
