@@ -277,3 +277,35 @@ final AS (SELECT r.f, r.node, r.rank FROM r JOIN last USING (f, iteration))
 SELECT f AS file_name, CAST(row_number() OVER (PARTITION BY f ORDER BY rank DESC, node) AS INTEGER) AS position,
        node, {_r('rank')} AS rank
 FROM final QUALIFY position <= 10"""
+
+
+# Every rank_runs request ranked with its own source and options in one recursion keyed
+# by run_id; each request stops on its own tolerance and cap and keeps its own k.
+REQUESTED_RANKINGS = f"""WITH RECURSIVE {_EDGE_LINES},
+runs AS (SELECT * FROM rank_runs WHERE source IN ('edge_lines', 'follows')),
+src_edges AS (SELECT 'edge_lines' AS source, src, dst FROM edges
+              UNION ALL SELECT 'follows', src, dst FROM follows WHERE src IS NOT NULL AND dst IS NOT NULL),
+e0 AS (SELECT runs.run_id AS f, runs.dedupe, s.src, s.dst FROM runs JOIN src_edges s USING (source)),
+e AS MATERIALIZED (SELECT DISTINCT f, src, dst FROM e0 WHERE dedupe
+                   UNION ALL SELECT f, src, dst FROM e0 WHERE NOT dedupe),
+g AS (SELECT f, src, dst FROM e
+      UNION ALL
+      SELECT e.f, e.dst, e.src FROM e JOIN runs ON runs.run_id = e.f
+      WHERE runs.backlinks AND NOT EXISTS (SELECT 1 FROM e x WHERE x.f = e.f AND x.src = e.dst)),
+w AS MATERIALIZED (SELECT f, src, dst, 1.0::DOUBLE / count(*) OVER (PARTITION BY f, src) AS weight FROM g),
+r(iteration, f, node, rank, max_delta) AS (
+  SELECT DISTINCT 0, f, src, 1.0::DOUBLE, 'inf'::DOUBLE FROM w
+  UNION ALL
+  SELECT n.iteration, n.f, n.node, n.rank, max(abs(n.rank - p.rank)) OVER (PARTITION BY n.f)
+  FROM (SELECT r.iteration + 1 AS iteration, w.f, w.dst AS node,
+               any_value(o.reset_prob) + (1.0 - any_value(o.reset_prob)) * sum(r.rank * w.weight) AS rank
+        FROM r JOIN w ON w.f = r.f AND w.src = r.node JOIN runs o ON o.run_id = r.f
+        WHERE r.iteration < o.max_iter AND r.max_delta >= o.tol
+        GROUP BY 1, 2, 3) n
+  LEFT JOIN r p ON p.f = n.f AND p.node = n.node),
+last AS (SELECT f, max(iteration) AS iteration FROM r GROUP BY f),
+final AS (SELECT r.f, r.node, r.rank FROM r JOIN last USING (f, iteration)),
+ranked AS (SELECT f AS run_id, CAST(row_number() OVER (PARTITION BY f ORDER BY rank DESC, node) AS INTEGER) AS position,
+                  node, rank FROM final)
+SELECT ranked.run_id, position, node, {_r('rank')} AS rank
+FROM ranked JOIN runs ON runs.run_id = ranked.run_id WHERE position <= runs.k"""
