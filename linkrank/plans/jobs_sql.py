@@ -309,3 +309,73 @@ ranked AS (SELECT f AS run_id, CAST(row_number() OVER (PARTITION BY f ORDER BY r
                   node, rank FROM final)
 SELECT ranked.run_id, position, node, {_r('rank')} AS rank
 FROM ranked JOIN runs ON runs.run_id = ranked.run_id WHERE position <= runs.k"""
+
+
+def _keyed_ranking(opts: str, edges0: str) -> str:
+    """CTEs ranking several graphs in one recursion keyed by ``f``.
+
+    ``opts``: a CTE body with columns f, dedupe, backlinks, reset_prob, tol, max_iter.
+    ``edges0``: a CTE body with columns f, src, dst (each graph's edges, a bag).
+    Yields ``final`` (f, node, rank) and ``last`` (f, iteration).
+    """
+    return f"""
+o AS ({opts}),
+e0 AS ({edges0}),
+e AS MATERIALIZED (SELECT DISTINCT e0.f, src, dst FROM e0 JOIN o USING (f) WHERE o.dedupe
+                   UNION ALL SELECT e0.f, src, dst FROM e0 JOIN o USING (f) WHERE NOT o.dedupe),
+g AS (SELECT f, src, dst FROM e
+      UNION ALL
+      SELECT e.f, e.dst, e.src FROM e JOIN o USING (f)
+      WHERE o.backlinks AND NOT EXISTS (SELECT 1 FROM e x WHERE x.f = e.f AND x.src = e.dst)),
+w AS MATERIALIZED (SELECT f, src, dst, 1.0::DOUBLE / count(*) OVER (PARTITION BY f, src) AS weight FROM g),
+r(iteration, f, node, rank, max_delta) AS (
+  SELECT DISTINCT 0, f, src, 1.0::DOUBLE, 'inf'::DOUBLE FROM w
+  UNION ALL
+  SELECT n.iteration, n.f, n.node, n.rank, max(abs(n.rank - p.rank)) OVER (PARTITION BY n.f)
+  FROM (SELECT r.iteration + 1 AS iteration, w.f, w.dst AS node,
+               any_value(o.reset_prob) + (1.0 - any_value(o.reset_prob)) * sum(r.rank * w.weight) AS rank
+        FROM r JOIN w ON w.f = r.f AND w.src = r.node JOIN o ON o.f = r.f
+        WHERE r.iteration < o.max_iter AND r.max_delta >= o.tol
+        GROUP BY 1, 2, 3) n
+  LEFT JOIN r p ON p.f = n.f AND p.node = n.node),
+last AS (SELECT f, max(iteration) AS iteration FROM r GROUP BY f),
+final AS (SELECT r.f, r.node, r.rank FROM r JOIN last USING (f, iteration))"""
+
+
+_THREE_SETTINGS = """SELECT * FROM (VALUES
+  ('standalone', true, true, 0.15::DOUBLE, 0.001::DOUBLE, 25),
+  ('job_backlinks', false, true, 0.15::DOUBLE, 30.0::DOUBLE, 25),
+  ('job_plain', false, false, 0.15::DOUBLE, 30.0::DOUBLE, 25)) t(f, dedupe, backlinks, reset_prob, tol, max_iter)"""
+
+RANK_MASS_CHECK = f"""WITH RECURSIVE {_EDGE_LINES},
+{_keyed_ranking(_THREE_SETTINGS, "SELECT o.f, src, dst FROM edges, o")},
+sums AS (SELECT f, count(*) AS n_ranked, sum(rank) AS rank_sum FROM final GROUP BY f)
+SELECT o.f AS profile, (SELECT count(*) FROM (SELECT src FROM edges UNION SELECT dst FROM edges)) AS n_nodes,
+       coalesce(n_ranked, 0) AS n_ranked, {_r('coalesce(rank_sum, 0.0)')} AS rank_sum,
+       CAST(coalesce(last.iteration, 0) AS INTEGER) AS iterations
+FROM o LEFT JOIN sums USING (f) LEFT JOIN last USING (f)"""
+
+_DEDUPE_SETTINGS = """SELECT * FROM (VALUES
+  ('distinct', true, true, 0.15::DOUBLE, 0.001::DOUBLE, 25),
+  ('repeats', false, true, 0.15::DOUBLE, 0.001::DOUBLE, 25)) t(f, dedupe, backlinks, reset_prob, tol, max_iter)"""
+
+COMPARE_DEDUPE = f"""WITH RECURSIVE {_EDGE_LINES},
+{_keyed_ranking(_DEDUPE_SETTINGS, "SELECT o.f, src, dst FROM edges, o")},
+a AS (SELECT node, rank FROM final WHERE f = 'distinct'),
+b AS (SELECT node, rank FROM final WHERE f = 'repeats')
+SELECT coalesce(a.node, b.node) AS node, {_r('a.rank')} AS rank_distinct, {_r('b.rank')} AS rank_repeats
+FROM a FULL JOIN b ON a.node = b.node"""
+
+_BEFORE_AFTER = """SELECT * FROM (VALUES
+  ('before', true, true, 0.15::DOUBLE, 0.001::DOUBLE, 25),
+  ('after', true, true, 0.15::DOUBLE, 0.001::DOUBLE, 25)) t(f, dedupe, backlinks, reset_prob, tol, max_iter)"""
+
+RANK_MOVERS = f"""WITH RECURSIVE {_CURRENT_FOLLOWS},
+{_keyed_ranking(_BEFORE_AFTER, '''SELECT 'before' AS f, src, dst FROM follows
+    WHERE src IS NOT NULL AND dst IS NOT NULL AND created_at < TIMESTAMPTZ '2026-06-01 00:00:00+00'
+    UNION ALL SELECT 'after', src, dst FROM current''')},
+moved AS (SELECT b.node, b.rank AS rank_before, a.rank AS rank_after, a.rank - b.rank AS gain
+          FROM final b JOIN final a ON a.node = b.node AND b.f = 'before' AND a.f = 'after')
+SELECT CAST(row_number() OVER (ORDER BY gain DESC, node) AS INTEGER) AS position, node,
+       {_r('rank_before')} AS rank_before, {_r('rank_after')} AS rank_after, {_r('gain')} AS gain
+FROM moved ORDER BY gain DESC, node LIMIT 20"""
