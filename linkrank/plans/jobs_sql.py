@@ -379,3 +379,27 @@ moved AS (SELECT b.node, b.rank AS rank_before, a.rank AS rank_after, a.rank - b
 SELECT CAST(row_number() OVER (ORDER BY gain DESC, node) AS INTEGER) AS position, node,
        {_r('rank_before')} AS rank_before, {_r('rank_after')} AS rank_after, {_r('gain')} AS gain
 FROM moved ORDER BY gain DESC, node LIMIT 20"""
+
+
+# Lines the strict grammar rejects, labelled by their first problem in the same order
+# as linkrank.functions.grammar.strict_reason.
+REJECTED_LINES = r"""
+WITH p AS (SELECT file_name, line_no, value,
+                  regexp_extract(value, '^([^ \t]*)', 1) AS first_field FROM edge_lines),
+q AS (SELECT *, substr(value, length(first_field) + 1) AS after_first FROM p),
+t AS (SELECT *, regexp_extract(after_first, '^ ([^ \t]*)', 1) AS second_field FROM q)
+SELECT file_name, line_no, value,
+  CASE WHEN value IS NULL THEN 'null line'
+       WHEN value = '' THEN 'empty'
+       WHEN starts_with(value, '#') THEN 'comment'
+       WHEN regexp_matches(value, '^\s') THEN 'leading white space'
+       WHEN NOT regexp_matches(value, '[ \t]') THEN 'missing second field'
+       WHEN regexp_matches(after_first, '^(\t|  )') THEN 'bad separator'
+       WHEN second_field = '' THEN 'missing second field'
+       WHEN NOT regexp_full_match(first_field, '[+-]?[0-9]+')
+            OR NOT regexp_full_match(second_field, '[+-]?[0-9]+') THEN 'not an integer'
+       WHEN NOT regexp_full_match(value, '[+-]?[0-9]+ [+-]?[0-9]+( (?s:.*))?') THEN 'bad text after second field'
+       ELSE 'out of range' END AS reason
+FROM t
+WHERE NOT (coalesce(regexp_full_match(value, '[+-]?[0-9]+ [+-]?[0-9]+( (?s:.*))?'), false)
+           AND TRY_CAST(first_field AS BIGINT) IS NOT NULL AND TRY_CAST(second_field AS BIGINT) IS NOT NULL)"""

@@ -35,6 +35,7 @@ CASES = [
     (jobs.rank_active_accounts_only, sql.ACTIVE_ACCOUNTS_TOP_TEN),
     (jobs.rank_current_follow_graph, sql.CURRENT_GRAPH_TOP_TEN),
     (jobs.top_ranked_per_file, sql.PER_FILE_TOP_TEN),
+    (jobs.validate_edge_lines, sql.REJECTED_LINES),
 ]
 ODD_CASES = [c for c in CASES if c[0] in (jobs.parse_edges, jobs.graph_stats, jobs.graph_stats_per_file,
                                           jobs.read_edge_list_any_dialect, jobs.merge_events_into_follows,
