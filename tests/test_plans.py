@@ -40,3 +40,22 @@ def test_parsing_pushes_projection_into_scan(spark, data_dir):
     p = jobs.parsed_edges(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<value:string>" in p
     assert "Python" not in p
+
+
+def test_small_rank_table_is_broadcast_with_one_shuffle(spark):
+    e = edges_df(spark, [(i, (i * 7) % 50) for i in range(200)])
+    run = R.run_ranking(e, options=R.RankOptions(max_iter=1))
+    w, hot = R._weighted_edges(run, 10_000)
+    prev = run.ranks_at(0)
+    with R._iteration_conf(spark, run.partitions):
+        step = R._step(run, w, hot, prev, prev_rows=prev.count())
+        p = step._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in p
+    assert p.count("Exchange hashpartitioning") == 1, p
+
+
+def test_loop_restores_session_settings(spark):
+    before = (spark.conf.get("spark.sql.adaptive.enabled"), spark.conf.get("spark.sql.shuffle.partitions"))
+    R.run_ranking(edges_df(spark, [(1, 2), (2, 1), (2, 3)]), options=R.RankOptions(max_iter=2))
+    after = (spark.conf.get("spark.sql.adaptive.enabled"), spark.conf.get("spark.sql.shuffle.partitions"))
+    assert after == before
