@@ -495,8 +495,8 @@ def _observe_graphs(keys: list) -> list[Column]:
 _STEP_SQL = """
 SELECT graph, node, {p} + {q} * s AS rank, abs({p} + {q} * s - old) AS delta
 FROM (SELECT graph, node, sum(c) AS s, count(c) AS n, max(old) AS old
-      FROM (SELECT w.graph, w.dst AS node, r.rank * w.weight AS c, CAST(NULL AS DOUBLE) AS old
-            FROM {{w}} w JOIN {{r}} r ON w.graph = r.graph AND w.src = r.src {salt}
+      FROM (SELECT {hint} w.graph, w.dst AS node, r.rank * w.weight AS c, CAST(NULL AS DOUBLE) AS old
+            FROM {{w}} w JOIN {ranks} r ON w.graph = r.graph AND w.src = r.src {salt}
             UNION ALL
             SELECT graph, node, CAST(NULL AS DOUBLE) AS c, rank AS old FROM {{prev}})
       GROUP BY graph, node)
@@ -545,7 +545,13 @@ def _step(run: RankRun, w: DataFrame, hot: DataFrame | None, prev: DataFrame,
         # Every graph has the same reset term: one SQL statement, a single parse and
         # analysis per iteration.
         p = float(uniform["reset_prob"])
-        sql = _STEP_SQL.format(p=repr(p), q=repr(1.0 - p), salt=salt)
+        if hot is None:
+            # The rank table's projection and broadcast hint are part of the statement.
+            sql = _STEP_SQL.format(p=repr(p), q=repr(1.0 - p), salt="",
+                                   hint="/*+ BROADCAST(r) */" if small else "",
+                                   ranks="(SELECT graph, node AS src, rank FROM {prev})")
+            return run.spark.sql(sql, w=w, prev=prev)
+        sql = _STEP_SQL.format(p=repr(p), q=repr(1.0 - p), salt=salt, hint="", ranks="{r}")
         return run.spark.sql(sql, w=w, r=r, prev=prev)
     keys = [GRAPH, "src"] + (["salt"] if hot is not None else [])
     sent = w.join(r, keys).select(
