@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import heapq
 import os
+import re
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -18,58 +21,59 @@ from linkrank.llm.groups import number_within, saved
 PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
-class WordIds:
-    """Ids of texts by a tokenizer that treats words between spaces on their own, keeping them by word.
+#: Runs of letters, and what lies between them.
+RUNS = re.compile(r"[^\W\d_]+|[\W\d_]+")
 
-    Texts are cut at spaces and line feeds, where such a tokenizer (one that drops white space
-    and has no merges across it) always ends a token, and each distinct word is encoded once.
-    At ``most`` words the kept ones are dropped and gathered anew.
+
+class WordIds(dict):
+    """Ids of words by a tokenizer, each distinct word encoded once; little-endian unsigned 32-bit integers.
+
+    For byte-level tokenizers files that drop white space, treat runs of letters on their own (but
+    for contractions, which begin with an apostrophe) and lower-case them.  Texts can then be cut at
+    spaces, and words at the ends of such runs, without a change to their ids.  Beyond ``most`` words a new collection is
+    begun, which takes over only those that come again.
     """
 
-    def __init__(self, path: str, most: int = 400_000):
+    def __init__(self, path: str, most: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for every core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.most, self.known = most, {"": b""}
-        ends = [i for t, i in self.tokenizer.get_vocab(with_added_tokens=False).items() if t.endswith("</w>")]
-        self.is_end = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
-        self.is_end[ends] = True
-
-    def _plain(self, words: list[str]) -> Iterator[bytes]:
-        """Ids of words of letters only, which are one run of tokens each up to a word end: many in one call."""
-        for i in range(0, len(words), 500):
-            some = words[i:i + 500]
-            ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, "<u4")
-            ends = np.flatnonzero(self.is_end[ids]) + 1
-            if len(ends) == len(some) and ends[-1] == len(ids):
-                yield from (x.tobytes() for x in np.split(ids, ends[:-1]))
-            else:
-                yield from self._any(some)
-
-    def _any(self, words: list[str]) -> Iterator[bytes]:
-        for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False):
-            yield np.array(e.ids, "<u4").tobytes()
-
-    def learn(self, words: set[str]) -> None:
-        """Encodes the words that aren't known yet."""
-        if len(self.known) + len(words) > self.most:
-            self.known = {"": b""}
-        known = self.known
-        new = [w for w in words if w not in known]
-        stops = {w: w[:-1] for w in new if w[-1:] in (".", ",") and w[:-1].lower().isalpha()}
-        plain = list({w for w in (*new, *stops.values()) if w not in known and w.lower().isalpha()})
-        known.update(zip(plain, self._plain(plain)))
-        rest = [".", ",", *(w for w in new if w not in known and w not in stops)]
-        known.update(zip(rest, self._any(rest)))
-        known.update((w, known[stem] + known[w[-1]]) for w, stem in stops.items())
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit integers."""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        self.learn(set().union(*split))
-        for words in split:
-            yield b"".join(map(self.known.__getitem__, words))
+        self.merge = self.tokenizer.model.tokenize
+        self.most, self.before = most, {}
+        # Byte-level tokenizers write bytes that aren't visible characters as those from 256 on.
+        seen = {*range(33, 127), *range(161, 173), *range(174, 256)}
+        self.visible = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in seen)}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.before.get(word)
+        if ids is None:
+            ids = self._ids(word)
+        self[word] = ids
+        return ids
+
+    def _ids(self, word: str) -> bytes:
+        if word.isascii():
+            if word.isalpha():
+                return array("I", [t.id for t in self.merge(word.lower())]).tobytes()
+        elif not is_normalized("NFC", word):
+            return self._any(word)
+        elif word.isalpha():
+            small = "".join(map(str.lower, word))
+            if small.isalpha():  # no letter turned into several characters
+                return array("I", [t.id for t in self.merge(small.encode().decode("latin-1").translate(self.visible))]).tobytes()
+        if "'" not in word and len(runs := RUNS.findall(word)) > 1:
+            return b"".join(map(self.__getitem__, runs))
+        return self._any(word)
+
+    def _any(self, word: str) -> bytes:
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+
+    def encode(self, text: str) -> bytes:
+        if len(self) > self.most:
+            self.before = self.copy()
+            self.clear()
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 @lru_cache(1)
@@ -89,11 +93,11 @@ def encode_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         coder = word_ids(tokenizer)
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.iloc[at:at + 500]
+            for at in range(0, len(batch), 1000):
+                part = batch.iloc[at:at + 1000]
                 rows = []
-                for doc, ids in zip(part["doc_id"], coder.encode(part["text"].tolist())):
-                    ids += end
+                for doc, text in zip(part["doc_id"], part["text"]):
+                    ids = coder.encode(text) + end
                     n = len(ids) // 4
                     rows += [(doc, i, min(capacity, n - i), n, ids[4 * i:4 * (i + capacity)]) for i in range(0, n, capacity)]
                 yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "doc_tokens", "ids"]).astype({"doc_id": part["doc_id"].dtype})
