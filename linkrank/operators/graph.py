@@ -12,6 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.operators.joins import skew_safe_join
+
+
+def busiest(edges: DataFrame, side: str, k: int = 1000) -> DataFrame:
+    """The k nodes that most edges have on one side (``"src"`` or ``"dst"``): the keys a join may have to split."""
+    return edges.groupBy(side).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), side).limit(k).select(side)
+
 
 def reverse_edges(edges: DataFrame) -> DataFrame:
     """Transpose: every edge u->v becomes v->u, multiplicity kept."""
@@ -65,8 +72,8 @@ def one_sided_nodes(edges: DataFrame) -> DataFrame:
 
 def backlinks(edges: DataFrame) -> DataFrame:
     """For each edge (u, s) into a sink s, the edge (s, u); repeats give repeats."""
-    return reverse_edges(
-        edges.join(sinks(edges).withColumnRenamed("node", "dst"), "dst", "left_semi").select("src", "dst"))
+    into = sinks(edges).withColumnRenamed("node", "dst")
+    return reverse_edges(skew_safe_join(edges.select("src", "dst"), into, ["dst"], "left_semi", busiest(edges, "dst")))
 
 
 def add_backlinks(edges: DataFrame) -> DataFrame:
@@ -84,7 +91,7 @@ def node_weights(edges: DataFrame) -> DataFrame:
 def edge_weights(edges: DataFrame) -> DataFrame:
     """Every edge with the transfer weight of its source: src, dst, weight."""
     w = node_weights(edges).select(F.col("node").alias("src"), "weight")
-    return edges.select("src", "dst").join(w, "src")
+    return skew_safe_join(edges.select("src", "dst"), w, ["src"], "inner", busiest(edges, "src"))
 
 
 def initial_ranks(edges: DataFrame) -> DataFrame:
@@ -95,7 +102,7 @@ def initial_ranks(edges: DataFrame) -> DataFrame:
 def contributions(weighted: DataFrame, ranks: DataFrame) -> DataFrame:
     """src, node, contribution = rank(src) * weight, one row per edge whose src is ranked."""
     r = ranks.select(F.col("node").alias("src"), "rank")
-    return weighted.join(r, "src").select(
+    return skew_safe_join(weighted, r, ["src"], "inner", busiest(weighted, "src")).select(
         "src", F.col("dst").alias("node"), (F.col("rank") * F.col("weight")).alias("contribution"))
 
 
@@ -122,28 +129,21 @@ def graph_stats(edges: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row: n_nodes, n_edges, n_distinct_edges, n_sinks, n_backlinks.
 
     ``n_backlinks`` counts edges into sinks, over distinct edges when ``dedupe``.
-    Built from two aggregations -- per distinct pair (with its copy count) and per
-    node (which side it is on) -- whose rows are unioned and summarised by one
-    global aggregation.
+    Built from two aggregations without a join: per distinct pair (with its copy count) and
+    per node, which sums the edges that lead into it and out of it.
     """
     pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("copies"))
-    sides = node_sides(pairs)
-    sink = sides.where("is_dst and not is_src").select(F.col("node").alias("dst"), F.lit(True).alias("into"))
-    pair_rows = pairs.join(sink, "dst", "left").select(
-        F.lit(True).alias("is_pair"), "copies", F.coalesce("into", F.lit(False)).alias("into"),
-        F.lit(False).alias("is_sink"))
-    node_rows = sides.select(
-        F.lit(False).alias("is_pair"), F.lit(0).cast("long").alias("copies"), F.lit(False).alias("into"),
-        (F.col("is_dst") & ~F.col("is_src")).alias("is_sink"))
-    into = F.col("into") & F.col("is_pair")
-    backs = (F.count(F.when(into, 1)) if dedupe
-             else F.coalesce(F.sum(F.when(into, F.col("copies"))), F.lit(0)))
-    return pair_rows.unionByName(node_rows).agg(
-        F.count(F.when(~F.col("is_pair"), 1)).alias("n_nodes"),
-        F.coalesce(F.sum("copies"), F.lit(0)).cast("long").alias("n_edges"),
-        F.count(F.when(F.col("is_pair"), 1)).alias("n_distinct_edges"),
-        F.count(F.when(F.col("is_sink"), 1)).alias("n_sinks"),
-        backs.cast("long").alias("n_backlinks"))
+    zero = F.lit(0).cast("long")
+    ends = pairs.select(F.col("src").alias("node"), F.lit(1).alias("out"), zero.alias("into"), zero.alias("copies_in")).unionByName(
+        pairs.select(F.col("dst").alias("node"), F.lit(0).alias("out"), F.lit(1).cast("long").alias("into"), F.col("copies").alias("copies_in")))
+    per_node = ends.groupBy("node").agg(F.max("out").alias("out"), F.sum("into").alias("into"), F.sum("copies_in").alias("copies_in"))
+    none = F.lit(0).cast("long")
+    return per_node.agg(
+        F.count(F.lit(1)).alias("n_nodes"),
+        F.coalesce(F.sum("copies_in"), none).alias("n_edges"),
+        F.coalesce(F.sum("into"), none).alias("n_distinct_edges"),
+        F.count(F.when(F.col("out") == 0, 1)).alias("n_sinks"),
+        F.coalesce(F.sum(F.when(F.col("out") == 0, F.col("into" if dedupe else "copies_in"))), none).alias("n_backlinks"))
 
 
 def in_degree_counts(edges: DataFrame) -> DataFrame:

@@ -93,5 +93,5 @@ def follow_state(events: DataFrame) -> DataFrame:
 def follows_before(follows: DataFrame, cutoff: str) -> DataFrame:
     """src, dst of follows rows with both endpoints made before ``cutoff`` (a UTC timestamp literal)."""
     return follows.where(
-        (F.col("created_at") < F.to_timestamp(F.lit(cutoff))) & F.col("src").isNotNull() & F.col("dst").isNotNull()
+        (F.col("created_at") < F.to_timestamp(F.lit(f"{cutoff}+00:00"))) & F.col("src").isNotNull() & F.col("dst").isNotNull()
     ).select("src", "dst")

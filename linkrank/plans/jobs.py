@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank import session as S
@@ -114,8 +114,13 @@ def _rank(edges: DataFrame, options: R.RankOptions = R.STANDALONE, **kw) -> R.Ra
 
 
 def _repaired(edges: DataFrame) -> DataFrame:
-    """The standalone job's G: distinct edges plus backlinks of sinks."""
-    return GO.add_backlinks(GO.dedupe_edges(edges))
+    """The standalone job's G, saved: distinct edges plus backlinks of sinks."""
+    return GO.add_backlinks(GO.dedupe_edges(edges).checkpoint(eager=True)).checkpoint(eager=True)
+
+
+def _weighted(graph: DataFrame) -> DataFrame:
+    """The graph's edges with their weights, saved: the operators that join them read them several times."""
+    return GO.edge_weights(graph).checkpoint(eager=True)
 
 
 def _quarantined_edges(spark: SparkSession, tables: str, out: str) -> DataFrame:
@@ -250,20 +255,20 @@ def initial_ranks(spark: SparkSession, tables: str) -> DataFrame:
 def contributions(spark: SparkSession, tables: str) -> DataFrame:
     """Rank sent along each edge of the repaired graph in the first iteration."""
     g = _repaired(saved_edges(spark, tables))
-    return GO.contributions(GO.edge_weights(g), GO.initial_ranks(g))
+    return GO.contributions(_weighted(g), GO.initial_ranks(g))
 
 
 def rank_step(spark: SparkSession, tables: str) -> DataFrame:
     """Ranks after one iteration from the starting ranks."""
     g = _repaired(saved_edges(spark, tables))
-    step = GO.rank_step(GO.edge_weights(g), GO.initial_ranks(g))
+    step = GO.rank_step(_weighted(g), GO.initial_ranks(g))
     return step.select("node", score("rank").alias("rank"))
 
 
 def _first_iteration(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
     g = _repaired(saved_edges(spark, tables))
     r0 = GO.initial_ranks(g)
-    return GO.rank_step(GO.edge_weights(g), r0), r0
+    return GO.rank_step(_weighted(g), r0), r0
 
 
 def rank_delta(spark: SparkSession, tables: str) -> DataFrame:
@@ -310,6 +315,7 @@ def backlink_hubs(spark: SparkSession, tables: str) -> DataFrame:
 
 def graph_stats_per_file(spark: SparkSession, tables: str) -> DataFrame:
     """Load summary of every file taken as its own graph (zeros for a file without edges)."""
+    S.checkpoint_root(spark)
     lines = edge_lines(spark, tables)
     per_file_lines = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_lines"))
     e = SRC.parse_edges_keyed(lines).select("file_name", "src", "dst")
@@ -461,6 +467,32 @@ def top_ranked(spark: SparkSession, tables: str, out: str | None = None, k: int
     return publish(_top(_final(run), k), f"{o}/top_ranked")
 
 
+def rank_text_files(spark: SparkSession, path: str, out: str | None = None, k: int = 10, strict: bool = False) -> DataFrame:
+    """The standalone job on raw text files at any path that Spark reads: position, node, rank.
+
+    Lines that are no edges are counted and written with file, line number and text to
+    ``quarantine`` below ``out``; with ``strict`` the first of them ends the job before any output.
+    """
+    o = _out(spark, out, "text-files")
+    lines = SRC.text_blocks(spark, path)
+    classified = SRC.classify_lines(lines)
+    bad = SRC.with_line_numbers(classified.where("not is_edge").select("file_name", "block", "place", "value", "reason"), lines)
+    if strict and (first := bad.orderBy("file_name", "line_no").first()):
+        raise SRC.InvalidEdgeLine(f"line {first['line_no']} of {first['file_name']} is not an edge ({first['reason']}): {first['value']!r}")
+    S.checkpoint_root(spark)
+    edges = classified.where("is_edge").select("src", "dst").checkpoint(eager=True)
+    found = Observation("bad lines")
+    bad.observe(found, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(f"{o}/quarantine")
+    size = GO.graph_stats(edges).first()
+    log.info("input graph: %d nodes, %d edges; %d bad lines set aside in %s", size["n_nodes"], size["n_edges"], found.get["n"], f"{o}/quarantine")
+    return publish(_top(_final(_rank(edges)), k), f"{o}/top_ranked")
+
+
+def backlink_share_of_rank(spark: SparkSession, tables: str) -> DataFrame:
+    """Every node's final standalone rank and the share of it that arrived over backlinks."""
+    return P.backlink_share(parsed_edges(spark, tables))
+
+
 def top_k_ranks(spark: SparkSession, tables: str) -> DataFrame:
     """The hundred best nodes by final standalone rank."""
     return _top(_final(_rank(parsed_edges(spark, tables))), 100)

@@ -288,8 +288,9 @@ def repaired_graph(pairs: DataFrame, sides: DataFrame, hot_dst: DataFrame | None
 
 
 def _default_partitions(spark: SparkSession, edge_count: int) -> int:
-    # About four million weighted edges per partition, and never fewer tasks than cores.
-    return max(spark.sparkContext.defaultParallelism, math.ceil(edge_count / 4_000_000))
+    """About four million weighted edges per partition, at least one per core, at most Spark's limit of buckets."""
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return min(most, max(spark.sparkContext.defaultParallelism, math.ceil(edge_count / 4_000_000)))
 
 
 def _hot_threshold(spark: SparkSession, rows: int, split_rows: int | None) -> int:
@@ -384,12 +385,20 @@ def _weighted_edges(run: RankRun, split: int,
     w = skew_safe_join(run.edges(), srcs, [GRAPH, "src"], "inner", hot_src).select(*cols)
     if run.edge_count < bucketed_min_edges:
         return w.repartition(run.partitions, *keys).checkpoint(eager=True), hot
-    root = run.state_dir or S.new_scratch_dir(spark, "weights")
     table = f"linkrank_weights_{uuid.uuid4().hex[:12]}"
-    (w.repartition(run.partitions, *keys).write.bucketBy(run.partitions, *keys)
-     .option("path", f"{root}/weights").saveAsTable(table))
     run.weights_table = table
-    run.weights_dir = None if run.state_dir else root
+    # A durable run keeps the table with its state, under a name that says how it is laid out.
+    layout = f"weights-{run.partitions}-{split if hot is not None else 0}-"
+    parent = run.state_dir or S.new_scratch_dir(spark, "weights")
+    for kept in S.list_children(spark, parent) if run.state_dir else []:
+        if kept.startswith(layout) and S.path_exists(spark, f"{parent}/{kept}/_SUCCESS"):
+            columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in w.schema)
+            spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet CLUSTERED BY ({', '.join(keys)}) "
+                      f"INTO {run.partitions} BUCKETS LOCATION '{parent}/{kept}'")
+            return spark.table(table), hot
+    (w.repartition(run.partitions, *keys).write.bucketBy(run.partitions, *keys)
+     .option("path", f"{parent}/{layout}{uuid.uuid4().hex[:12]}").saveAsTable(table))
+    run.weights_dir = None if run.state_dir else parent
     return spark.table(table), hot
 
 
@@ -412,6 +421,17 @@ def _measure_graphs(run: RankRun) -> None:
     run.uniform_options = distinct[0].asDict() if len(distinct) == 1 else None
 
 
+class StateMismatch(ValueError):
+    """The state folder belongs to a ranking with other options."""
+
+
+def _same_options(run: RankRun, graphs: DataFrame) -> None:
+    saved = run.graphs().select(GRAPH, "dedupe", "backlinks", "reset_prob", "tol", "max_iter")
+    asked = graphs.select(*saved.columns)
+    if saved.exceptAll(asked).limit(1).count() or asked.exceptAll(saved).limit(1).count():
+        raise StateMismatch(f"{run.state_dir} holds a ranking with other options; use a folder of its own")
+
+
 def _fits(run: RankRun, rows: int | None, row_bytes: int = _KEY_ROW_BYTES) -> bool:
     return rows is not None and rows * row_bytes <= _broadcast_limit(run.spark)
 
@@ -611,6 +631,7 @@ def run_ranking(
                  partitions, split_rows)
     else:
         obs = Observation("resume")
+        _same_options(run, graphs)
         run.sources().observe(obs, F.coalesce(F.sum("out_degree"), F.lit(0)).alias("e"),
                               F.coalesce(F.max("out_degree"), F.lit(0)).alias("m")).count()
         run.edge_count, run.max_out_degree = int(obs.get["e"]), int(obs.get["m"])

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank.functions import grammar as G
@@ -34,9 +34,9 @@ def read_edge_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_text_edge_list(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
     """Raw text edge-list files at any Hadoop path, as (file_name, line_no, value).
 
-    Files are split across tasks like any text source, so ``line_no`` is left NULL:
-    a line number would need one pass per whole file.  ``min_partitions`` asks for at
-    least that many partitions (the original job asked for five).
+    Files are split across tasks like any text source.  ``line_no`` is NULL here;
+    :func:`with_line_numbers` finds it for the lines that need it.  ``min_partitions`` asks for at
+    least that many partitions.
     """
     lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_name"), F.lit(None).cast("long").alias("line_no"), "value")
@@ -45,6 +45,26 @@ def read_text_edge_list(spark: SparkSession, path: str, min_partitions: int | No
     return lines
 
 
+def text_blocks(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of text files with the block (a range of bytes read by one task) and the place that they come from."""
+    return spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"), "value")
+
+
+def with_line_numbers(some: DataFrame, blocks: DataFrame) -> DataFrame:
+    """``some`` rows of :func:`text_blocks` with ``line_no``, counted from 1 within each file.
+
+    A line's number is its place in its block plus the lines of the file's earlier blocks, so
+    only one row per block is gathered, never a whole file.
+    """
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.groupBy("file_name", "block").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).select(
+        "file_name", "block", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    return some.join(starts, ["file_name", "block"]).withColumn(
+        "line_no", F.col("place") - F.col("first") + F.col("before") + 1).drop("block", "place", "first", "before")
+
+
 def read_edge_list(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
     """Edges (src, dst) of text edge-list files at any Hadoop path, strict grammar.
 
@@ -112,17 +132,6 @@ def ingest_edge_lines(lines: DataFrame, edges_path: str, quarantine_path: str) -
     return spark.read.schema("file_name string, line_no long, src long, dst long").parquet(edges_path)
 
 
-def quarantine_invalid(lines: DataFrame, quarantine_path: str) -> int:
-    """Write the invalid lines (with reason) to ``quarantine_path``; return how many there were."""
-    obs = Observation("quarantine")
-    invalid_lines(lines).observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(
-        quarantine_path)
-    n = int(obs.get["n"])
-    if n:
-        log.warning("%d edge-list lines quarantined to %s", n, quarantine_path)
-    return n
-
-
 def load_edge_list_strict(lines: DataFrame) -> DataFrame:
     """The strict loader: every line must be an edge, or the whole load fails.
 
