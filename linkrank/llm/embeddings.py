@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from linkrank.llm.components import connected_components
 from linkrank.llm.groups import pair_cells, saved, unite, whole_groups
 
-SAMPLE = 50_000  #: vectors that the trees' splits are fitted on, at most
+SAMPLE = 20_000  #: vectors that the trees' splits are fitted on, at most
 LEAF = 200  #: vectors that a leaf should hold
 TREES = 5
 SPILL = 0.06  #: share of a node's vectors, on each side of its split, that go to both sides
