@@ -9,9 +9,10 @@ within the partition.  Only one number per partition is ever combined in one pla
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank.session import checkpoint_root
@@ -46,6 +47,18 @@ def top_k_per_group(df: DataFrame, keys: Sequence[str], k: int, order: Sequence[
             .where(F.col(position) <= int(k)))
 
 
+@contextmanager
+def group_limit(spark: SparkSession, k: int) -> Iterator[None]:
+    """Within it, groups are cut to ``k`` rows before their shuffle however large ``k`` is (by default up to 1000)."""
+    name = "spark.sql.optimizer.windowGroupLimitThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(max(int(before), int(k))))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def with_positions(df: DataFrame, order: Sequence[Column | str], position: str = "position",
                    partitions: int | None = None) -> DataFrame:
     """Every row with its BIGINT ``position`` (1..n, no gaps) in a total ``order``.

@@ -9,7 +9,7 @@ place and hot accounts are absorbed by partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ACTIONS = ("follow", "unfollow")
@@ -90,6 +90,23 @@ def follow_state(events: DataFrame) -> DataFrame:
     return w.where(F.col("action") == "follow").select("src", "dst", F.col("ts").alias("since"))
 
 
+def follow_spans(follows: DataFrame, events: DataFrame) -> DataFrame:
+    """The history of every follow: src, dst, followed_at, unfollowed_at (NULL while it lasts).
+
+    Of several actions of a pair at one time one counts, as in :func:`current_follows`.  A follow
+    opens a span unless one is open, the next unfollow closes it; other actions change nothing.
+    Actions without a time have no place in the history and are left out.
+    """
+    actions = snapshot_actions(follows).unionByName(event_actions(events)).where("ts is not null")
+    winner = F.max(F.struct("kind", "event_id", "action"))["action"].alias("action")
+    in_time = Window.partitionBy("src", "dst").orderBy("ts")
+    before = F.coalesce(F.lag("action").over(in_time), F.lit("unfollow"))
+    changes = (actions.groupBy("src", "dst", "ts").agg(winner)
+               .withColumn("before", before).where("action <> before"))
+    return changes.withColumn("unfollowed_at", F.lead("ts").over(in_time)).where("action = 'follow'").select(
+        "src", "dst", F.col("ts").alias("followed_at"), "unfollowed_at")
+
+
 def follows_before(follows: DataFrame, cutoff: str) -> DataFrame:
     """src, dst of follows rows with both endpoints made before ``cutoff`` (a UTC timestamp literal)."""
     return follows.where(

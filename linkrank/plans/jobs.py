@@ -29,6 +29,8 @@ from linkrank.sources import edge_lines as SRC
 log = logging.getLogger("linkrank")
 
 EVENT_MONTH_START = "2026-06-01 00:00:00"
+#: When the follow graph was ranked anew, week by week (UTC).
+REFRESHES = ("2026-06-03 00:00:00", "2026-06-10 00:00:00", "2026-06-17 00:00:00", "2026-06-24 00:00:00", "2026-07-01 00:00:00")
 
 
 # ---- inputs --------------------------------------------------------------------------
@@ -620,41 +622,64 @@ def top_ranked_per_file(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def run_requested_rankings(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    """Every rank_runs request with its own source and options, as one multi-graph run.
+    """Every rank_runs request with its own source and options: run_id, position, node, rank.
 
-    The edges of each source are replicated once per request that names it, and all
-    requests iterate together, each stopping on its own tolerance and cap.  Each
-    request's outcome (ranked with its iteration count, or skipped with the reason) is
-    written to ``out/outcomes``; a request that cannot run does not stop the others.
+    Requests that agree in source and options are ranked once.  The settings of a source are
+    ranked together; should that fail, each is ranked alone, so that only those that can't be
+    ranked are missing.  ``out/outcomes`` tells of each request whether it was ranked, in how many
+    iterations, or why not.
     """
     o = _out(spark, out, "requests")
+    S.checkpoint_root(spark)
+    options = ["source", "dedupe", "backlinks", "reset_prob", "tol", "max_iter"]
     runs = _table(spark, tables, "rank_runs")
-    known = runs.where(F.col("source").isin("edge_lines", "follows") & (F.col("max_iter") >= 0)
-                       & (F.col("k") >= 0) & F.col("reset_prob").between(0.0, 1.0))
-    sources = parsed_edges(spark, tables).select(F.lit("edge_lines").alias("source"), "src", "dst").unionByName(
-        follow_edges(spark, tables).select(F.lit("follows").alias("source"), "src", "dst"))
-    req = known.select(F.col("run_id").alias(R.GRAPH), "source")
-    n_req = req.count()
-    # Every request gets its own copy of its source's edges.  The request table is
-    # broadcast when its measured size allows (a queue holds a few rows).
-    if n_req * 64 <= R._broadcast_limit(spark):
-        req = F.broadcast(req)
-    edges = sources.join(req, "source").select(R.GRAPH, "src", "dst")
-    graphs = known.select(F.col("run_id").alias(R.GRAPH), "dedupe", "backlinks", "reset_prob", "tol",
-                          F.col("max_iter").cast("int").alias("max_iter"))
-    run = R.run_ranking(edges, graphs)
-    iterations = run.convergence().groupBy(R.GRAPH).agg(F.max("iteration").alias("iterations"))
+    known = runs.where(F.col("source").isin("edge_lines", "follows") & (F.col("max_iter") >= 0) & (F.col("k") >= 0)
+                       & F.col("reset_prob").between(0.0, 1.0) & F.col("dedupe").isNotNull() & F.col("backlinks").isNotNull())
+    # Equal settings share the smallest of their run ids as the key of their graph.
+    settings = known.withColumn("max_iter", F.col("max_iter").cast("int")).groupBy(*options).agg(
+        F.min("run_id").alias(R.GRAPH), F.max("k").alias("k"), F.collect_set("run_id").alias("run_ids")).checkpoint(eager=True)
+    done = []
+    for source, edges in (("edge_lines", parsed_edges), ("follows", follow_edges)):
+        asked = settings.where(F.col("source") == source)
+        if not asked.isEmpty():
+            done += _rank_settings(edges(spark, tables), asked, f"{o}/{source}")
     outcomes = runs.select("run_id", "source").join(
-        iterations.withColumnRenamed(R.GRAPH, "run_id"), "run_id", "left").join(
-        known.select("run_id", F.lit(True).alias("ok")), "run_id", "left").select(
-        "run_id", F.when(F.col("ok"), F.lit("ranked")).otherwise(F.lit("skipped: unknown source or bad options"))
-        .alias("outcome"), F.coalesce("iterations", F.lit(0)).cast("int").alias("iterations"))
-    outcomes.write.mode("overwrite").parquet(f"{o}/outcomes")
-    k = known.select(F.col("run_id").alias(R.GRAPH), F.col("k").alias("_k"))
-    k_max = known.agg(F.max("k")).first()[0] or 0
-    ranked = O.top_k_per_group(run.final_ranks(), [R.GRAPH], k_max, [F.desc("rank"), F.asc("node")])
-    best = ranked.join(F.broadcast(k), R.GRAPH).where(F.col("position") <= F.col("_k"))
-    return best.select(F.col(R.GRAPH).alias("run_id"), "position", "node", score("rank").alias("rank"))
+        settings.select(R.GRAPH, F.explode("run_ids").alias("run_id")), "run_id", "left")
+    found = spark.createDataFrame([], f"{R.GRAPH} long, outcome string, iterations int")
+    ranks = spark.createDataFrame([], f"{R.GRAPH} long, node long, rank double, position int")
+    for outcome, best in done:
+        found, ranks = found.unionByName(outcome), ranks.unionByName(best) if best is not None else ranks
+    outcomes.join(found, R.GRAPH, "left").select(
+        "run_id", F.coalesce("outcome", F.lit("skipped: unknown source or bad options")).alias("outcome"),
+        F.coalesce("iterations", F.lit(0)).alias("iterations")).write.mode("overwrite").parquet(f"{o}/outcomes")
+    asked = known.select("run_id", "k").join(settings.select(R.GRAPH, F.explode("run_ids").alias("run_id")), "run_id")
+    return ranks.join(asked, R.GRAPH).where("position <= k").select("run_id", "position", "node", score("rank").alias("rank"))
+
+
+def _rank_settings(edges: DataFrame, settings: DataFrame, out: str) -> list[tuple[DataFrame, DataFrame | None]]:
+    """Outcomes and best nodes of the settings: ranked in one run, or each alone if that fails."""
+    spark = edges.sparkSession
+    try:
+        return [_rank_together(edges, settings, out)]
+    except Exception as error:  # whatever ends one ranking must not end the others
+        alone = [r[R.GRAPH] for r in settings.select(R.GRAPH).collect()]
+        if len(alone) > 1:
+            log.warning("ranking %d settings together failed, each is ranked alone: %s", len(alone), error)
+            return [part for key in alone for part in _rank_settings(edges, settings.where(F.col(R.GRAPH) == key), f"{out}-{key}")]
+        log.warning("ranking request %s failed: %s", alone[0], error)
+        return [(spark.createDataFrame([(alone[0], f"failed: {str(error)[:500]}", 0)], f"{R.GRAPH} long, outcome string, iterations int"), None)]
+
+
+def _rank_together(edges: DataFrame, settings: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    spark = edges.sparkSession
+    keys = [r[R.GRAPH] for r in settings.select(R.GRAPH).collect()]
+    run = R.run_ranking(edges.select(F.explode(F.array(*[F.lit(k).cast("long") for k in keys])).alias(R.GRAPH), "src", "dst"), settings)
+    outcomes = settings.select(R.GRAPH).join(run.convergence().groupBy(R.GRAPH).agg(F.max("iteration").alias("iterations")), R.GRAPH, "left")
+    most = settings.agg(F.max("k")).first()[0]
+    # Written here, as the limit up to which Spark cuts groups before their shuffle is a session setting.
+    with O.group_limit(spark, most):
+        best = publish(O.top_k_per_group(run.final_ranks(), [R.GRAPH], most, [F.desc("rank"), F.asc("node")]), out)
+    return outcomes.select(R.GRAPH, F.lit("ranked").alias("outcome"), F.coalesce("iterations", F.lit(0)).cast("int").alias("iterations")), best
 
 
 def resume_ranking_after_stop(spark: SparkSession, tables: str, state: str | None = None,
@@ -704,16 +729,42 @@ def rank_movers(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def incremental_rank_refresh(spark: SparkSession, tables: str) -> DataFrame:
-    """Ranks of the current follow graph, warm-started from the ranks of the graph before the events.
+    """Ranks of the current follow graph, started from the ranks of the graph before the events.
 
-    Returns node, rank, plus the iterations the warm start needed and the iterations a
-    cold start needs, so the saving can be seen.
+    Returns node, rank and the number of iterations that were needed.
     """
     before = EV.follows_before(follows(spark, tables), EVENT_MONTH_START)
-    previous = _final(_rank(before))
-    cur = current_edges(spark, tables)
-    warm = _rank(cur, initial_ranks=previous)
-    cold = _rank(cur)
-    return _final(warm).select("node", score("rank").alias("rank"),
-                               F.lit(warm.last_iteration).cast("int").alias("iterations"),
-                               F.lit(cold.last_iteration).cast("int").alias("cold_start_iterations"))
+    run = _rank(current_edges(spark, tables), initial_ranks=_final(_rank(before)))
+    return _final(run).select("node", score("rank").alias("rank"), F.lit(run.last_iteration).cast("int").alias("iterations"))
+
+
+def follow_history(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Every follow as time spans, written as a table from which the graph of any past moment can be read."""
+    o = _out(spark, out, "history")
+    return publish(EV.follow_spans(follows(spark, tables), follow_events(spark, tables)), f"{o}/follow_history")
+
+
+def rank_stability(spark: SparkSession, tables: str, refreshes: tuple[str, ...] = REFRESHES, ks: tuple[int, ...] = (10, 100)) -> DataFrame:
+    """refreshed_at, k, overlap: how many of the top k nodes were among the top k of the refresh before.
+
+    ``refreshes`` are UTC times in order.  Each ranks the follows that lasted then, whenever their events arrived.
+    """
+    S.checkpoint_root(spark)
+    times = [F.to_timestamp(F.lit(f"{t}+00:00")) for t in refreshes]
+    spans = EV.follow_spans(follows(spark, tables), follow_events(spark, tables))
+    lasted = F.array(*[F.when((F.col("followed_at") < t) & (F.col("unfollowed_at").isNull() | (F.col("unfollowed_at") >= t)), i)
+                       for i, t in enumerate(times)])
+    edges = spans.select(F.explode(F.array_compact(lasted)).alias(R.GRAPH), "src", "dst")
+    run = R.run_ranking(edges, _profile_graphs(spark, {i: R.STANDALONE for i in range(len(times))}, "int"))
+    # A few rows for each refresh.
+    best = O.top_k_per_group(run.final_ranks(), [R.GRAPH], max(ks), [F.desc("rank"), F.asc("node")]).checkpoint(eager=True)
+    last = best.select((F.col(R.GRAPH) + 1).alias(R.GRAPH), "node", F.col("position").alias("before"))
+    both = best.join(last, [R.GRAPH, "node"]).select(R.GRAPH, F.greatest("position", "before").alias("needs"))
+    asked = spark.createDataFrame([(i, k) for i in range(1, len(times)) for k in ks], f"{R.GRAPH} int, k int")
+    return asked.join(both, (asked[R.GRAPH] == both[R.GRAPH]) & (both["needs"] <= asked["k"]), "left").groupBy(
+        F.element_at(F.array(*times), asked[R.GRAPH] + 1).alias("refreshed_at"), "k").agg(F.count("needs").alias("overlap"))
+
+
+def recommend_follows(spark: SparkSession, tables: str) -> DataFrame:
+    """For every account, the ten best-ranked accounts that it doesn't follow but someone it follows does."""
+    return P.recommend_follows(follow_edges(spark, tables)).withColumn("rank", score("rank"))
