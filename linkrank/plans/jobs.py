@@ -24,6 +24,7 @@ from linkrank.operators import ordering as O
 from linkrank.plans import events as EV
 from linkrank.plans import pipelines as P
 from linkrank.plans import ranking as R
+from linkrank.plans import regions as RG
 from linkrank.sources import edge_lines as SRC
 
 log = logging.getLogger("linkrank")
@@ -765,6 +766,11 @@ def rank_stability(spark: SparkSession, tables: str, refreshes: tuple[str, ...]
         F.element_at(F.array(*times), asked[R.GRAPH] + 1).alias("refreshed_at"), "k").agg(F.count("needs").alias("overlap"))
 
 
+def network_regions(spark: SparkSession, tables: str) -> DataFrame:
+    """Every node's region: the core where rank circulates, the nodes leading in, those it leads out to, or other."""
+    return RG.network_regions(parsed_edges(spark, tables))
+
+
 def recommend_follows(spark: SparkSession, tables: str) -> DataFrame:
     """For every account, the ten best-ranked accounts that it doesn't follow but someone it follows does."""
     return P.recommend_follows(follow_edges(spark, tables)).withColumn("rank", score("rank"))
