@@ -580,7 +580,7 @@ def dropped_nodes(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def rank_mass_check(spark: SparkSession, tables: str) -> DataFrame:
-    """Total rank against node count under the three original settings, as one multi-graph run."""
+    """Total rank against node count under the three built-in settings, as one multi-graph run."""
     edges = saved_edges(spark, tables)
     graphs = _profile_graphs(spark, R.PROFILES)
     run = R.run_ranking(_replicate(edges, list(R.PROFILES)), graphs)

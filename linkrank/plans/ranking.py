@@ -68,7 +68,7 @@ class RankOptions:
     max_iter: int = 25
 
 
-# The three settings the original jobs use.
+# The three built-in settings.
 STANDALONE = RankOptions()
 MULTIGRAPH_BACKLINKS = RankOptions(dedupe=False, backlinks=True, tol=30.0)
 MULTIGRAPH_PLAIN = RankOptions(dedupe=False, backlinks=False, tol=30.0)
