@@ -15,37 +15,58 @@ from linkrank.llm.groups import pair_cells, saved, unite, whole_groups
 SAMPLE = 20_000  #: vectors that the trees' splits are fitted on, at most
 LEAF = 200  #: vectors that a leaf should hold
 TREES = 5
-SPILL = 0.06  #: share of a node's vectors, on each side of its split, that go to both sides
+SPILL = 1.0  #: width of the band around a split that goes to both sides, in distances of two vectors just near enough
+PLACES = np.linspace(0.25, 0.75, 11)  #: shares of a node left of its split that are tried
+WIDEST = 0.25  #: share of a node's vectors that may lie in that band; with more the node isn't split there
+TRIES = 8  #: directions in a row that may split no node before the tree is done
 
 
 class Tree:
-    """Random splits of unit vectors of one dimension, halving the sample at every level.
+    """Random splits of unit vectors of one dimension, fitted on a sample.
 
-    A level has one random direction and each node its own median.  Vectors near the median,
-    within the spill, go to both children, so near neighbours seldom part.  Splits go on until
-    the leaves should hold ``LEAF`` of all ``n`` vectors or too little of the sample is left.
+    A level has one random direction; each node is split along it where it is emptiest, near its
+    middle.  Vectors in a band around the split go to both children.  The band is as wide as near
+    vectors lie apart, whatever the node holds, so they seldom part.  A node that is hardly wider than the band, such as a group of
+    near copies, isn't split.  Splits go on until the leaves should hold ``LEAF`` of all ``n``
+    vectors, too little of the sample is left or no direction splits a node.
     """
 
-    def __init__(self, sample: np.ndarray, n: int, seed: int):
-        levels = int(np.clip(np.log2(max(n, 1) / LEAF), 0, np.log2(max(len(sample), 1) / 16) if len(sample) > 16 else 0))
-        self.directions = np.random.default_rng(seed).standard_normal((levels, sample.shape[1]))
-        self.splits: list[np.ndarray] = []  # by level and node: where the left, both and the right begin
-        where = np.zeros(len(sample), np.int64)
-        for level, along in enumerate(sample @ self.directions[i] for i in range(levels)):
-            low_high = np.zeros((2 ** level, 2))
-            for node in range(2 ** level):
-                if len(own := along[where == node]):
-                    low_high[node] = np.quantile(own, [0.5 - SPILL, 0.5 + SPILL])
-            self.splits.append(low_high)
-            where = 2 * where + (along > low_high[where].mean(axis=1))
+    def __init__(self, sample: np.ndarray, n: int, seed: int, near: float):
+        draw = np.random.default_rng(seed)
+        self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []  # direction, band of each node, children
+        least = max(32, LEAF * len(sample) / max(n, 1))
+        nodes, idle = [np.arange(len(sample))], 0
+        while idle < TRIES and max(map(len, nodes)) > least:
+            direction = draw.standard_normal(sample.shape[1])
+            along = sample @ direction
+            bands, children, below = np.full((len(nodes), 2), np.inf), np.zeros((len(nodes), 2), np.int64), []
+            for k, node in enumerate(nodes):
+                own = along[node]
+                children[k] = len(below)
+                if len(node) > least:
+                    ordered = np.sort(own)
+                    lows = ordered[(len(own) * PLACES).astype(int)] - SPILL * near / 2
+                    inside = np.searchsorted(ordered, lows + SPILL * near, "right") - np.searchsorted(ordered, lows)
+                    low = lows[inside.argmin()]
+                    high = low + SPILL * near
+                    left, right = own <= high, own >= low
+                    if inside.min() <= WIDEST * len(own) and not (left.all() or right.all()):
+                        bands[k], children[k, 1] = (low, high), len(below) + 1
+                        below += [node[left], node[right]]
+                        continue
+                below.append(node)
+            idle = idle + 1 if len(below) == len(nodes) else 0
+            if not idle:
+                self.levels.append((direction, bands, children))
+                nodes = below
 
     def leaves(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(row, leaf) for every leaf that each vector belongs to."""
         row, node = np.arange(len(vectors)), np.zeros(len(vectors), np.int64)
-        for direction, low_high in zip(self.directions, self.splits):
+        for direction, bands, children in self.levels:
             along = (vectors @ direction)[row]
-            left, right = along <= low_high[node, 1], along >= low_high[node, 0]
-            row, node = np.concatenate([row[left], row[right]]), np.concatenate([2 * node[left], 2 * node[right] + 1])
+            left, right = along <= bands[node, 1], along >= bands[node, 0]
+            row, node = np.concatenate([row[left], row[right]]), np.concatenate([children[node[left], 0], children[node[right], 1]])
         return row, node
 
 
@@ -71,25 +92,37 @@ def _to_leaves(forest: dict[int, list[Tree]]):
     return run
 
 
+def _meet_before(a: np.ndarray, b: np.ndarray, leaf: int) -> np.ndarray:
+    """Whether each row of a and each of b have a leaf in common that is smaller than ``leaf``."""
+    shared = np.intersect1d(a, b)
+    shared = shared[(shared >= 0) & (shared < leaf)]
+
+    def marks(leaves: np.ndarray) -> np.ndarray:
+        out = np.zeros((len(leaves), len(shared)), np.float32)
+        row, k = np.nonzero(np.isin(leaves, shared))
+        out[row, np.searchsorted(shared, leaves[row, k])] = 1
+        return out
+
+    return marks(a) @ marks(b).T > 0
+
+
 def _compare(least: float, block: int = 1000):
     def links(unit, leaves, leaf, chunk, crossing):
-        """Pairs within a cell that are near, once each over all cells: where their first common leaf is."""
+        """Rows i and j with near pairs, which pairs are near, and which of them have no earlier leaf in common.
+
+        The latter are counted here, so each pair counts once over all cells.
+        """
         for a in range(0, len(unit), block):
             for b in range(a, len(unit), block):
-                i, j = np.nonzero(unit[a:a + block] @ unit[b:b + block].T >= least)
-                i, j = i + a, j + b
-                keep = (i < j) & ((chunk[i] != chunk[j]) if crossing else True)
-                i, j = i[keep], j[keep]
-                for s in range(0, len(i), 200_000):
-                    x, y = i[s:s + 200_000], j[s:s + 200_000]
-                    first, open_ = np.full(len(x), -1), np.ones(len(x), bool)
-                    for k in range(leaves.shape[1]):
-                        common = (leaves[x[open_], k, None] == leaves[y[open_]]).any(axis=1)
-                        at = np.flatnonzero(open_)[common]
-                        first[at], open_[at] = leaves[x[at], k], False
-                        if not open_.any():
-                            break
-                    yield x, y, first == leaf
+                near = unit[a:a + block] @ unit[b:b + block].T >= least
+                if crossing:
+                    near &= chunk[a:a + block, None] != chunk[b:b + block]
+                if a == b:
+                    near = np.triu(near, 1)
+                i, j = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
+                if len(i):
+                    near = near[np.ix_(i, j)]
+                    yield i + a, j + b, near, near & ~_meet_before(leaves[i + a], leaves[j + b], leaf)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in whole_groups(batches, ["leaf", "lo", "hi"]):
@@ -97,14 +130,14 @@ def _compare(least: float, block: int = 1000):
                 if len(cell) < 2:
                     continue
                 unit, width = _unit(cell["vector"]), cell["leaves"].map(len).max()
-                # Lists of leaves of one width; the filling differs from row to row, so it is never common.
-                leaves = np.array([np.pad(x, (0, width - len(x)), constant_values=-1 - k) for k, x in enumerate(cell["leaves"])])
+                leaves = np.array([np.pad(x, (0, width - len(x)), constant_values=-1) for x in cell["leaves"]])
                 node, copies = cell["node"].to_numpy(), cell["copies"].to_numpy()
                 parent, n_links = np.arange(len(cell)), np.zeros(len(cell), np.int64)
-                for i, j, own in links(unit, leaves, leaf, cell["chunk"].to_numpy(), lo != hi):
-                    unite(parent, i, j)
-                    np.add.at(n_links, i[own], copies[j[own]])
-                    np.add.at(n_links, j[own], copies[i[own]])
+                for i, j, near, own in links(unit, leaves, leaf, cell["chunk"].to_numpy(), lo != hi):
+                    x, y = np.nonzero(near & (parent[i][:, None] != parent[j]))
+                    unite(parent, i[x], j[y])
+                    n_links[i] += own @ copies[j]
+                    n_links[j] += own.T @ copies[i]
                 some = (n_links > 0) | (parent != np.arange(len(cell)))
                 yield pd.DataFrame({"node": node[some], "other": node[parent[some]], "n_links": n_links[some]})
 
@@ -120,8 +153,8 @@ def near_duplicates(vectors: DataFrame, least: float = 0.95) -> DataFrame:
 
     Equal vectors are one node with a count.  The others are compared within the leaves of
     ``TREES`` trees whose splits are fitted on at most ``SAMPLE`` vectors, chosen by hash; all
-    vectors are put into the trees.  The trees can miss a pair near the threshold (the tests ask
-    for nine tenths of all pairs); none below it is linked.  A large leaf is spread over many
+    vectors are put into the trees.  The trees can miss a pair near the threshold, in large groups no
+    more than elsewhere; none below it is linked.  A large leaf is spread over many
     tasks, and a task passes on counts and a spanning forest, never all its pairs.
 
     Vectors that are null, empty, zero, or hold null or non-finite components link with nothing,
@@ -141,7 +174,7 @@ def near_duplicates(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     for size, n in sizes.items():
         if len(own := sample[sample.map(len) == size]):
             unit = _unit(own)
-            forest[size] = [Tree(unit, n, seed) for seed in range(TREES)]
+            forest[size] = [Tree(unit, n, seed, np.sqrt(max(0, 2 - 2 * least))) for seed in range(TREES)]
     placed = saved(nodes.mapInPandas(_to_leaves(forest), "node long, copies long, vector array<double>, leaves array<long>"))
     in_leaves = placed.select("node", "copies", "vector", "leaves", F.explode("leaves").alias("leaf"))
     n = placed.agg(F.coalesce(F.sum(F.size("leaves")), F.lit(0))).first()[0]

@@ -81,6 +81,17 @@ def test_embeddings_against_brute_force(spark):
     assert (got.loc[range(len(x), len(x) + 6), "n_links"] == 0).all()
 
 
+def test_a_large_group_of_near_copies_keeps_its_links(spark):
+    draw = np.random.default_rng(8)
+    x = draw.standard_normal((12_000, 32))
+    x[:4000] = x[0] + 0.225 * x[:4000]
+    got = embeddings.near_duplicates(spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")).toPandas()
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    true = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    links = got.sort_values("vec_id")["n_links"].to_numpy()
+    assert (links <= true).all() and links.sum() >= 0.99 * true.sum()
+
+
 def test_fingerprints(spark):
     draw = np.random.default_rng(9)
     words = [f"w{x}" for x in draw.integers(0, 10**6, 600)]
