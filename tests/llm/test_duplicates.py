@@ -103,6 +103,16 @@ def test_fingerprints(spark):
     assert near[1] == pytest.approx(0.8, abs=0.15)
 
 
+def test_a_passage_shared_by_long_texts_is_found(spark):
+    draw = np.random.default_rng(10)
+    one, two = ([f"{c}{x}" for x in draw.integers(0, 10**9, 20_000)] for c in "vw")
+    two[12_000:12_060] = one[3000:3060]
+    rows = spark.createDataFrame([(" ".join(one), " ".join(two))], "a string, b string")
+    a, b = syncmers.fingerprint(F.col("a")), syncmers.fingerprint(F.col("b"))
+    near, n = rows.select("*", a.alias("x"), b.alias("y")).select(syncmers.likeness(F.col("x"), F.col("y")), F.size("x")).first()
+    assert n > 12_000 and 25 / n < near < 58 / n
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.integers(1, 50), min_size=1, max_size=8), st.integers(1, 4))
 def test_cuts_have_the_smallest_largest_shard(sizes, shards):
