@@ -29,7 +29,3 @@ def data_dir():
 @pytest.fixture
 def scratch():
     return tempfile.mkdtemp(prefix="run-")
-
-
-def edges_df(spark, pairs):
-    return spark.createDataFrame(list(pairs), "src long, dst long")

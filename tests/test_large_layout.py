@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import edges_df
+from graphs import edges_df
 from linkrank.operators import graph as GO
 from linkrank.plans import pipelines
 from linkrank.plans import ranking as R

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from linkrank.operators import ordering as O
 from linkrank.plans import ranking as R
 
-from conftest import edges_df
+from graphs import edges_df
 
 
 def plan(df):

@@ -4,7 +4,7 @@ import pytest
 
 from linkrank.plans import ranking as R
 
-from conftest import edges_df
+from graphs import edges_df
 
 F1 = [(1, 2), (1, 3), (2, 4), (3, 1), (3, 4), (3, 5), (5, 1), (5, 4)]
 

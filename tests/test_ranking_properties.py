@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from linkrank.operators import graph as GO
 from linkrank.plans import ranking as R
 
-from conftest import edges_df
+from graphs import edges_df
 from brute_force_model import rank as brute_rank
 
 graphs = st.lists(st.tuples(st.integers(0, 12), st.integers(0, 12)), min_size=0, max_size=40)
