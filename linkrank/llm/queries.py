@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import byte_pairs, embeddings, packing, page_text, quality, sharding, simhash, toxicity
+from linkrank.llm import byte_pairs, divergence, embeddings, line_runs, packing, page_text, quality, sharding, simhash, spelling, toxicity
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -75,3 +75,20 @@ def sharded_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's shard and place, in eight shards of nearly equal bytes."""
     return sharding.shard_documents(_table(spark, tables, "documents")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """How many lines every document has and loses because other documents hold them too, with a checksum of the rest."""
+    return line_runs.drop_repeated_lines(_table(spark, tables, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def source_divergence(spark: SparkSession, tables: str) -> DataFrame:
+    """How far each source's words are from those of the other sources of its language, and which terms stand out."""
+    return divergence.source_divergence(_table(spark, tables, "documents"))
+
+
+def spelling_variants(spark: SparkSession, tables: str) -> DataFrame:
+    """The documents' words that occur 5 times or more, with a typing error in every 199th, under their most frequent forms."""
+    words = spelling.count_words(_table(spark, tables, "documents"), typo_every=199)
+    return spelling.group_variants(words.where("n >= 5"))
