@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import base64
-import heapq
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -16,8 +14,6 @@ from pyspark.sql import functions as F
 
 #: A text is split into these matches, each encoded separately.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: A single space between characters that aren't white space: a match of PATTERN always begins there.
-SAFE = re.compile(r"(?<=\S) (?=\S)")
 NONE = 1 << 31  #: above every rank
 
 
@@ -41,7 +37,8 @@ class MergeTable:
         pairs.sort()
         self.keys, self.made = np.array([*pairs, (1 << 62, NONE)], np.int64).T.copy()
         # Tokens that can go on to merge at a lower rank than the one that made them.
-        self.goes_back = {t for key, rank in pairs for t in (key >> 32, key & (1 << 32) - 1) if rank < t}
+        self.goes_back = np.zeros(max(ranks.values()) + 1, bool)
+        self.goes_back[[t for key, rank in pairs for t in (key >> 32, key & (1 << 32) - 1) if rank < t]] = True
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of left + right, or NONE, for each pair of tokens."""
@@ -50,15 +47,15 @@ class MergeTable:
         return np.where(self.keys[at] == key, self.made[at], NONE)
 
 
-def replay_merges(words: list[bytes], table: MergeTable) -> list[bytes]:
+def replay_merges(words: list[bytes], table: MergeTable, blocks: int = 32) -> list[bytes]:
     """The token ids of every word (none empty), by applying each merge to the whole collection.
 
-    All words lie one after another in one array of tokens.  An index leads from each possible
-    merge to the places where its pair stands.  The merge of lowest rank is applied next, at all
-    its places, and only the two pairs that it makes with its neighbours are looked up and
-    indexed.  Where places overlap (three equal tokens), the left one counts.  If the new token
-    can merge at a still lower rank, only the leftmost place of each word is taken at a time,
-    since that merge would come before the word's other places.
+    All words lie one after another in one array of tokens.  An index leads from each possible merge to the
+    places where its pair stands, in ``blocks`` of ranks.  The blocks are emptied in order: all words at
+    once apply their merge of lowest rank, and only the two pairs that it makes with its neighbours are looked up
+    and indexed, in the same block if they rank below its end.  Where places overlap (three equal tokens),
+    the left one counts.  If the new token can merge at a still lower rank, only a word's leftmost
+    place is taken at a time, since that merge would come before the word's other places.
     """
     sizes = np.fromiter(map(len, words), np.int64, len(words))
     token = table.of_byte[np.frombuffer(b"".join(words), np.uint8)]
@@ -70,75 +67,90 @@ def replay_merges(words: list[bytes], table: MergeTable) -> list[bytes]:
     inner = np.flatnonzero(after >= 0)
     merge[inner] = table.rank(token[inner], token[inner + 1])
 
-    inner = inner[merge[inner] < NONE]
-    order = inner[np.argsort(merge[inner], kind="stable")]
-    values, first = np.unique(merge[order], return_index=True)
-    places: dict[int, list[int]] = {r: p.tolist() for r, p in zip(values.tolist(), np.split(order, first[1:]))}
-    waiting = list(places)
-    while waiting:
-        rank = heapq.heappop(waiting)
-        at = np.unique(np.array(places.pop(rank)))
-        at = at[merge[at] == rank]
-        go = np.arange(len(at))
-        new_run = np.ones(len(at), bool)
-        if rank in table.goes_back:
-            new_run[1:] = word[at[1:]] != word[at[:-1]]
-            later, at = at[~new_run], at[new_run]
-        else:
-            new_run[1:] = after[at[:-1]] != at[1:]
-            later, at = at[:0], at[(go - np.maximum.accumulate(np.where(new_run, go, 0))) % 2 == 0]
-        gone = after[at]
-        right = after[gone]
-        token[at], after[at] = rank, right
-        token[gone] = merge[gone] = NONE
-        has = right >= 0
-        before[right[has]] = at[has]
-        left = before[at]
-        left = left[left >= 0]
-        merge[at] = NONE
-        ahead = after[at[has]]
-        merge[at[has]] = table.rank(token[at[has]], token[ahead])
-        merge[left] = table.rank(token[left], token[after[left]])
-        touched = np.concatenate([at, left, later])
-        for place, new in zip(touched.tolist(), merge[touched].tolist()):
-            if new in places:
-                places[new].append(place)
-            elif new < NONE:
-                places[new] = [place]
-                heapq.heappush(waiting, new)
+    limits = np.append(np.unique(np.geomspace(300, len(table.goes_back), blocks).astype(np.int64))[:-1], NONE)
+    waiting: list[list[np.ndarray]] = [[] for _ in limits]
+
+    def index(places: np.ndarray) -> None:
+        block = np.searchsorted(limits, merge[places], side="right")
+        order = np.argsort(block, kind="stable")
+        cuts = np.flatnonzero(np.diff(block[order])) + 1
+        for part in np.split(places[order], cuts):
+            if len(part):
+                waiting[int(np.searchsorted(limits, merge[part[0]], side="right"))].append(part)
+
+    index(inner[merge[inner] < NONE])
+    for i, limit in enumerate(limits):
+        at = np.concatenate([inner[:0], *waiting[i]])
+        waiting[i] = []
+        while len(at := np.unique(at[merge[at] < limit])):
+            first = np.flatnonzero(np.diff(word[at], prepend=-1))
+            lowest = np.minimum.reduceat(merge[at], first)
+            now = at[merge[at] == np.repeat(lowest, np.diff(first, append=len(at)))]
+            go, new_run = np.arange(len(now)), np.ones(len(now), bool)
+            new_run[1:] = after[now[:-1]] != now[1:]
+            free = (go - np.maximum.accumulate(np.where(new_run, go, 0))) % 2 == 0
+            free[1:] &= (word[now[1:]] != word[now[:-1]]) | ~table.goes_back[merge[now[1:]]]
+            now = now[free]
+            gone = after[now]
+            right = after[gone]
+            token[now], after[now] = merge[now], right
+            token[gone] = merge[gone] = merge[now] = NONE
+            has = right >= 0
+            before[right[has]] = now[has]
+            left = before[now]
+            left = left[left >= 0]
+            merge[now[has]] = table.rank(token[now[has]], token[right[has]])
+            merge[left] = table.rank(token[left], token[after[left]])
+            touched = np.concatenate([now, left])
+            at = np.concatenate([at, touched])
+            index(touched[(merge[touched] >= limit) & (merge[touched] < NONE)])
     kept = token < NONE
     ids, counts = token[kept].astype("<u4").tobytes(), np.cumsum(np.bincount(word[kept], minlength=len(words))) * 4
     return [ids[i:j] for i, j in zip([0, *counts.tolist()], counts.tolist())]
 
 
 class BytePairs:
-    """Encodes and decodes texts, keeping the ids of words that have come before, up to ``most``."""
+    """Encodes and decodes texts; beyond ``most`` distinct words it forgets all but those that came last."""
 
-    def __init__(self, path: str, most: int = 300_000):
+    def __init__(self, path: str, most: int = 500_000):
         ranks = read_ranks(path)
-        self.table, self.tokens = MergeTable(ranks), {rank: token for token, rank in ranks.items()}
-        self.find = regex.compile(PATTERN).findall
+        self.table, self.find = MergeTable(ranks), regex.compile(PATTERN).findall
         self.most, self.known = most, {}
+        tokens = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            tokens[rank] = token
+        self.octets = np.frombuffer(b"".join(tokens), np.uint8)
+        self.sizes = np.array([len(t) for t in tokens])
+        self.begins = np.cumsum(self.sizes) - self.sizes
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
+    def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        split = []
-        for text in texts:
-            words = SAFE.split(text)
-            split.append([words[0], *(" " + w for w in words[1:])])
+        split = [self.find(text) for text in texts]
         words = set().union(*split)
-        if len(self.known) + len(words) > self.most:
-            self.known = {}
-        new = [(w, [m.encode("utf-8", "replace") for m in self.find(w)]) for w in words if w not in self.known]
-        distinct = list({m for _, matches in new for m in matches})
-        ids = dict(zip(distinct, replay_merges(distinct, self.table))) if distinct else {}
-        self.known.update((w, b"".join(map(ids.__getitem__, matches))) for w, matches in new)
-        for words in split:
-            yield b"".join(map(self.known.__getitem__, words))
+        if new := [w for w in words if w not in self.known]:
+            if len(self.known) + len(new) > self.most:
+                self.known = {w: self.known[w] for w in words if w in self.known}
+            self.known.update(zip(new, replay_merges([w.encode("utf-8", "replace") for w in new], self.table)))
+        return [b"".join(map(self.known.__getitem__, matches)) for matches in split]
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that the ids stand for."""
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        ids = np.frombuffer(ids, "<u4")
+        sizes = self.sizes[ids]
+        ends = np.cumsum(sizes)
+        return self.octets[np.repeat(self.begins[ids] - ends + sizes, sizes) + np.arange(ends[-1] if len(ids) else 0)].tobytes()
+
+
+def _stretches(texts: list[str], most_chars: int = 8_000_000) -> Iterator[slice]:
+    """Cuts a batch so that each part has ``most_chars`` characters at most, or one text."""
+    start = chars = 0
+    for i, text in enumerate(texts):
+        if chars and chars + len(text) > most_chars:
+            yield slice(start, i)
+            start, chars = i, 0
+        chars += len(text)
+    if start < len(texts):
+        yield slice(start, len(texts))
 
 
 @lru_cache(2)
@@ -156,9 +168,9 @@ def encode_documents(docs: DataFrame, ranks: str, decode: bool = False) -> DataF
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         coder = byte_pairs(ranks)
         for batch in batches:
-            for at in range(0, len(batch), 2000):
-                part = batch.iloc[at:at + 2000]
-                out = pd.DataFrame({"doc_id": part["doc_id"].array, "ids": list(coder.encode(part["text"].tolist()))})
+            for at in _stretches(batch["text"].tolist()):
+                part = batch.iloc[at]
+                out = pd.DataFrame({"doc_id": part["doc_id"].array, "ids": coder.encode(part["text"].tolist())})
                 if decode:
                     out["decoded"] = [coder.decode(x) for x in out["ids"]]
                 yield out
