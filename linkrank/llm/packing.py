@@ -39,6 +39,7 @@ class WordIds(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.merge = self.tokenizer.model.tokenize
         self.most, self.before = most, {}
         # Byte-level tokenizers write bytes that aren't visible characters as those from 256 on.
@@ -56,8 +57,8 @@ class WordIds(dict):
         if word.isascii():
             if word.isalpha():
                 return array("I", [t.id for t in self.merge(word.lower())]).tobytes()
-        elif not is_normalized("NFC", word):
-            return self._any(word)
+        elif not is_normalized("NFC", word) or len(word.lower()) != len(word):
+            return self._any(word)  # a letter that becomes a letter and a mark moves the ends of its run
         elif word.isalpha():
             small = "".join(map(str.lower, word))
             if small.isalpha():  # no letter turned into several characters

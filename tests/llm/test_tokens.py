@@ -55,6 +55,13 @@ def test_packing_keeps_every_token_once(spark, docs, tokenizers):
         assert sequence["length"].sum() <= 256
 
 
+@settings(max_examples=400, deadline=None)
+@given(st.lists(st.sampled_from([*"aBİıſßΣς'.,! \n1²é", "e\u0301", "BİLGİ", "don't", "<|endoftext|>", "ǅ", "\u0307"]), max_size=12).map("".join))
+def test_ids_of_any_text_equal_the_library(tokenizers, text):
+    coder = packing.word_ids(f"{tokenizers}/word_bpe_49k.json")
+    assert np.frombuffer(coder.encode(text), "<u4").tolist() == coder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.dictionaries(st.integers(1, 50), st.integers(1, 40), min_size=1))
 def test_histogram_slots_fill_packs_without_overlap(counts):
