@@ -25,6 +25,7 @@ from linkrank.plans import events as EV
 from linkrank.plans import pipelines as P
 from linkrank.plans import ranking as R
 from linkrank.plans import regions as RG
+from linkrank.plans import standing as ST
 from linkrank.sources import edge_lines as SRC
 
 log = logging.getLogger("linkrank")
@@ -384,8 +385,7 @@ def approx_followers_per_account(spark: SparkSession, tables: str) -> DataFrame:
 def approx_rank_deciles(spark: SparkSession, tables: str) -> DataFrame:
     """Approximate deciles (percentile_approx, bounded memory) of the final standalone ranks."""
     run = _rank(parsed_edges(spark, tables))
-    q = O.approx_quantiles(_final(run), "rank", 10, accuracy=10_000)
-    return q.select("quantile", score("rank").alias("rank"))
+    return O.approx_quantiles(_final(run), "rank", 10, accuracy=10_000)
 
 
 def sampled_top_ranked(spark: SparkSession, tables: str, fraction: float = 0.5, seed: int = 7) -> DataFrame:
@@ -465,6 +465,7 @@ def top_ranked(spark: SparkSession, tables: str, out: str | None = None, k: int
     """The standalone job: parse (quarantining bad lines), dedupe, repair, rank, write the top k."""
     o = _out(spark, out, "top-ranked")
     edges = _quarantined_edges(spark, tables, o)
+    log.info("input graph: %d nodes, %d edges", GO.nodes(edges).count(), edges.count())
     run = _rank(edges)
     log.info("ranked %d edges in %d iterations", run.edge_count, run.last_iteration)
     return publish(_top(_final(run), k), f"{o}/top_ranked")
@@ -558,8 +559,7 @@ def sort_ranks(spark: SparkSession, tables: str) -> DataFrame:
 
 def rank_deciles(spark: SparkSession, tables: str) -> DataFrame:
     """Exact deciles of the final standalone ranks."""
-    q = O.exact_quantiles(_final(_rank(parsed_edges(spark, tables))), "rank", 10)
-    return q.select("quantile", score("rank").alias("rank"))
+    return O.exact_quantiles(_final(_rank(parsed_edges(spark, tables))), "rank", 10)
 
 
 def rank_fixed_iterations(spark: SparkSession, tables: str, iterations: int = 10) -> DataFrame:
@@ -774,3 +774,36 @@ def network_regions(spark: SparkSession, tables: str) -> DataFrame:
 def recommend_follows(spark: SparkSession, tables: str) -> DataFrame:
     """For every account, the ten best-ranked accounts that it doesn't follow but someone it follows does."""
     return P.recommend_follows(follow_edges(spark, tables)).withColumn("rank", score("rank"))
+
+
+# ---- standing beyond the link score ---------------------------------------------------------
+
+def rank_from_one_account(spark: SparkSession, tables: str, account: int | None = None) -> DataFrame:
+    """The follow graph as one account sees it; without ``account`` as the one sees it that follows most others."""
+    edges = follow_edges(spark, tables)
+    if account is None:
+        busiest = edges.distinct().groupBy("src").count().orderBy(F.desc("count"), "src").first()
+        if busiest is None:
+            return spark.createDataFrame([], "node long, score double")
+        account = busiest["src"]
+    return ST.scores_from(edges, account)
+
+
+def hubs_and_authorities(spark: SparkSession, tables: str) -> DataFrame:
+    """Every node of the edge list as an authority, followed by good hubs, and as a hub, following good authorities."""
+    return ST.hubs_and_authorities(parsed_edges(spark, tables))
+
+
+def account_triangles(spark: SparkSession, tables: str) -> DataFrame:
+    """How closely knit each account's circle in the follows table is."""
+    return ST.circles(follow_edges(spark, tables))
+
+
+def core_numbers(spark: SparkSession, tables: str) -> DataFrame:
+    """How deep in the densely linked core of the edge list each node sits."""
+    return ST.core_numbers(parsed_edges(spark, tables))
+
+
+def audience_within_steps(spark: SparkSession, tables: str) -> DataFrame:
+    """How many nodes of the edge list each node's posts can reach if followers pass them on."""
+    return ST.audiences(parsed_edges(spark, tables))
