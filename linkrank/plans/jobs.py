@@ -22,6 +22,7 @@ from linkrank import session as S
 from linkrank.operators import graph as GO
 from linkrank.operators import ordering as O
 from linkrank.plans import events as EV
+from linkrank.plans import followers as FO
 from linkrank.plans import pipelines as P
 from linkrank.plans import ranking as R
 from linkrank.plans import regions as RG
@@ -807,3 +808,13 @@ def core_numbers(spark: SparkSession, tables: str) -> DataFrame:
 def audience_within_steps(spark: SparkSession, tables: str) -> DataFrame:
     """How many nodes of the edge list each node's posts can reach if followers pass them on."""
     return ST.audiences(parsed_edges(spark, tables))
+
+
+def similar_audiences(spark: SparkSession, tables: str) -> DataFrame:
+    """Pairs of accounts followed by largely the same people."""
+    return FO.similar_audiences(follow_edges(spark, tables))
+
+
+def campaign_accounts(spark: SparkSession, tables: str) -> DataFrame:
+    """Ten accounts that together reach most followers, picked one by one."""
+    return FO.widest_reach(follow_edges(spark, tables))

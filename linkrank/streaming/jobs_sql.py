@@ -41,3 +41,10 @@ SELECT dst, date_trunc('hour', event_ts) AS window_start, date_trunc('hour', eve
 FROM valid
 WHERE action = 'follow' AND epoch_us(ingest_ts) - epoch_us(event_ts) <= 172800000000
 GROUP BY ALL"""
+
+QUICK_UNFOLLOWS = f"""WITH {_FIRSTS},
+ordered AS (SELECT *, lead(action) OVER w AS next_action, lead(event_ts) OVER w AS next_ts FROM valid
+            WHERE epoch_us(ingest_ts) - epoch_us(event_ts) <= 172800000000
+            WINDOW w AS (PARTITION BY src, dst ORDER BY event_ts, event_id))
+SELECT event_id, src, dst, event_ts AS followed_at, next_ts AS unfollowed_at FROM ordered
+WHERE action = 'follow' AND next_action = 'unfollow' AND epoch_us(next_ts) - epoch_us(event_ts) <= 86400000000"""
