@@ -107,6 +107,13 @@ def follow_spans(follows: DataFrame, events: DataFrame) -> DataFrame:
         "src", "dst", F.col("ts").alias("followed_at"), "unfollowed_at")
 
 
+def follows_at(spans: DataFrame, times: list[Column]) -> DataFrame:
+    """graph, src, dst: the follows that lasted at each of the times, which are numbered from 0."""
+    lasted = F.array(*[F.when((F.col("followed_at") < t) & (F.col("unfollowed_at").isNull() | (F.col("unfollowed_at") >= t)), i)
+                       for i, t in enumerate(times)])
+    return spans.select(F.explode(F.array_compact(lasted)).alias("graph"), "src", "dst")
+
+
 def follows_before(follows: DataFrame, cutoff: str) -> DataFrame:
     """src, dst of follows rows with both endpoints made before ``cutoff`` (a UTC timestamp literal)."""
     return follows.where(

@@ -14,6 +14,7 @@ a rounding boundary land the same way whatever the summation order).
 from __future__ import annotations
 
 import logging
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from linkrank import session as S
 from linkrank.operators import graph as GO
 from linkrank.operators import ordering as O
+from linkrank.plans import change_feed as CF
 from linkrank.plans import events as EV
 from linkrank.plans import followers as FO
 from linkrank.plans import pipelines as P
@@ -35,6 +37,9 @@ EVENT_MONTH_START = "2026-06-01 00:00:00"
 #: When the follow graph was ranked anew, week by week (UTC).
 REFRESHES = ("2026-06-03 00:00:00", "2026-06-10 00:00:00", "2026-06-17 00:00:00", "2026-06-24 00:00:00", "2026-07-01 00:00:00")
 
+#: When rank changes were published: midnight UTC on every day of the event month and the day after.
+PUBLICATIONS = tuple(datetime(2026, 6, 1, tzinfo=timezone.utc) + timedelta(days=i) for i in range(31))
+
 
 # ---- inputs --------------------------------------------------------------------------
 
@@ -754,10 +759,7 @@ def rank_stability(spark: SparkSession, tables: str, refreshes: tuple[str, ...]
     S.checkpoint_root(spark)
     times = [F.to_timestamp(F.lit(f"{t}+00:00")) for t in refreshes]
     spans = EV.follow_spans(follows(spark, tables), follow_events(spark, tables))
-    lasted = F.array(*[F.when((F.col("followed_at") < t) & (F.col("unfollowed_at").isNull() | (F.col("unfollowed_at") >= t)), i)
-                       for i, t in enumerate(times)])
-    edges = spans.select(F.explode(F.array_compact(lasted)).alias(R.GRAPH), "src", "dst")
-    run = R.run_ranking(edges, _profile_graphs(spark, {i: R.STANDALONE for i in range(len(times))}, "int"))
+    run = R.run_ranking(EV.follows_at(spans, times), _profile_graphs(spark, {i: R.STANDALONE for i in range(len(times))}, "int"))
     # A few rows for each refresh.
     best = O.top_k_per_group(run.final_ranks(), [R.GRAPH], max(ks), [F.desc("rank"), F.asc("node")]).checkpoint(eager=True)
     last = best.select((F.col(R.GRAPH) + 1).alias(R.GRAPH), "node", F.col("position").alias("before"))
@@ -767,6 +769,16 @@ def rank_stability(spark: SparkSession, tables: str, refreshes: tuple[str, ...]
         F.element_at(F.array(*times), asked[R.GRAPH] + 1).alias("refreshed_at"), "k").agg(F.count("needs").alias("overlap"))
 
 
+def rank_change_feed(spark: SparkSession, tables: str, out: str | None = None, publications: tuple[datetime, ...] = PUBLICATIONS) -> DataFrame:
+    """The ranks that changed noticeably from day to day, for systems that hold a copy of all ranks.
+
+    Called again with the same ``out``, it adds only the publications that are missing there.
+    """
+    S.checkpoint_root(spark)
+    spans = EV.follow_spans(follows(spark, tables), follow_events(spark, tables)).checkpoint(eager=True)
+    return CF.publish_rank_changes(spans, list(publications), _out(spark, out, "rank-changes"))
+
+
 def network_regions(spark: SparkSession, tables: str) -> DataFrame:
     """Every node's region: the core where rank circulates, the nodes leading in, those it leads out to, or other."""
     return RG.network_regions(parsed_edges(spark, tables))
