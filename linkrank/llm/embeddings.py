@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from linkrank.llm.components import connected_components
 from linkrank.llm.groups import pair_cells, saved, unite, whole_groups
+from linkrank.operators.joins import skew_safe_join
 
 SAMPLE = 20_000  #: vectors that the trees' splits are fitted on, at most
 LEAF = 200  #: vectors that a leaf should hold
@@ -185,7 +186,9 @@ def near_duplicates(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     linked = (nodes.join(counts, "node", "left").join(connected_components(found.select("node", "other")), "node", "left")
               .select("vector", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                       F.coalesce("component_id", "node").alias("component_id")))
-    return (rows.join(linked, "vector", "left")
+    copies = nodes.agg(F.coalesce(F.sum("copies"), F.lit(0))).first()[0]
+    hot = nodes.where(F.col("copies") > copies // 100 + 1000)  # under 100 vectors
+    return (skew_safe_join(rows, linked, ["vector"], "left", hot)
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                     F.coalesce("component_id", "vec_id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False))))
