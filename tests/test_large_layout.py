@@ -25,6 +25,26 @@ def test_bucketed_edges_survive_a_stop_and_a_second_call(spark, scratch):
         assert ranks(R.run_ranking(edges, state_dir=state, bucketed_min_edges=0)) == pytest.approx(want, rel=1e-12)
 
 
+def test_iterations_do_not_sort_the_edges(spark, monkeypatch):
+    plans, step = [], R._step
+
+    def kept(*args):
+        new = step(*args)
+        plans.append(new._jdf.queryExecution().executedPlan().toString())
+        return new
+
+    monkeypatch.setattr(R, "_step", kept)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the ranks were too many to broadcast
+    try:
+        R.run_ranking(edges_df(spark, EDGES), options=R.RankOptions(max_iter=2), bucketed_min_edges=0)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(plans) == 2
+    for plan in plans:
+        assert "SortMergeJoin" in plan and plan.count("Sort [") <= 1  # the ranks alone
+
+
 def test_a_state_folder_keeps_to_its_options(spark, scratch):
     edges, state = edges_df(spark, EDGES), f"{scratch}/state"
     R.run_ranking(edges, state_dir=state)
