@@ -1,11 +1,13 @@
 """Graphs ranked together against each ranked alone."""
 
 import random
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from graphs import edges_df
+from linkrank.plans import events as EV
 from linkrank.plans import overlapping as OV
 from linkrank.plans import ranking as R
 
@@ -46,3 +48,11 @@ def test_edges_are_stored_once_for_all_graphs(spark):
     edges = edges_df(spark, [(1, 2), (2, 3), (3, 1)])
     pairs = OV.common_pairs([edges] * OV.MOST)
     assert pairs.count() == 3 and pairs.where(F.bit_count("graphs") == OV.MOST).count() == 3
+
+
+def test_a_follow_that_lasts_is_one_edge_of_all_refreshes(spark):
+    day = lambda n: datetime(2026, 6, n, tzinfo=timezone.utc)
+    spans = spark.createDataFrame([(1, 2, day(1), None), (2, 3, day(4), day(10)), (2, 3, day(20), None), (4, 5, day(25), None)],
+                                  "src long, dst long, followed_at timestamp, unfollowed_at timestamp")
+    rows = EV.follows_at(spans, [F.lit(day(n)) for n in (3, 8, 15, 22)]).collect()
+    assert sorted((r["src"], r["dst"], r["graphs"]) for r in rows) == [(1, 2, 0b1111), (2, 3, 0b1010)]
